@@ -35,7 +35,7 @@ def clean_elements(c: str | Column) -> Column:
     Order and in-list repeats are kept; a NULL or ``\\N`` cell gives NULL.
     """
     col = _col(c)
-    arr = F.transform(F.split(col, ","), lambda x: F.trim(x))
+    arr = F.transform(F.split(col, ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
     arr = F.filter(arr, lambda x: (x != F.lit("")) & (x != F.lit(MISSING)))
     return F.when(col.isNull() | (col == F.lit(MISSING)), F.lit(None)).otherwise(arr)
 

@@ -71,6 +71,13 @@ def total_number_of_movies_each_year_per_genre(
     return pivot_counts(rows, "Genre", "startYear", sorted(years))
 
 
+GENRE_YEAR_ROWS_SQL = r"""
+SELECT DISTINCT genre FROM (
+  SELECT unnest(string_split(genres, ',')) AS genre FROM title_basics WHERE startYear IS NOT NULL) t
+WHERE genre <> '\N'
+"""
+
+
 def top_genres_over_time(
     source: Catalog | SparkSession, path: str | None = None, as_of_year: int | None = None
 ) -> DataFrame:
