@@ -28,17 +28,24 @@ LATENESS = "73 hours"
 """Watermark delay: changes arrive at most 72 hours after their change time."""
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def table_stream(spark: SparkSession, folder: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A table of ``folder`` (``<table>.parquet``, a file or a folder of files)
-    read as a stream, file by file in name order."""
-    return (
-        spark.readStream.format("parquet")
-        .schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", True)
-        .load(folder)
-    )
+    """``<folder>/<table>.parquet`` read as a stream, file by file.
+
+    When the table is a folder, new part files appended to it are new input;
+    when it is a single file, the stream watches ``folder`` for that name.
+    """
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.format("parquet").schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if _is_folder(spark, path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").load(folder)
 
 
 def change_stream(spark: SparkSession, folder: str) -> DataFrame:
