@@ -241,64 +241,32 @@ def actor_analytics(source: Catalog | SparkSession, path: str | None = None) ->
     rank within the genre by that rounded mean (ties share, gaps follow,
     NULL last).
 
-    Only the category ``actor`` counts.  Joined rows multiply, so the work is
-    done on counts: credits per (title, person), ratings per (title, genres
-    text), and names per (person, name).  The genres list is built from
-    (text, count) pairs, whose number is bounded by the distinct genre
-    combinations, and the rank comes from a per-genre histogram of means
-    rather than a window over all of a genre's actors.
+    Only the category ``actor`` counts, and joined rows multiply as inner
+    joins do.  Rows are reduced per (name, genre, title) first, which spreads
+    a busy name over many tasks, then per (name, genre); the genres list
+    holds one text per joined row, which is what the report shows.  The rank
+    comes from a per-genre histogram of means (at most one row per genre and
+    two-decimal value) rather than a window over all of a genre's actors.
     """
     cat = as_catalog(source, path)
-    credits = cat.principals.where(F.col("category") == "actor").groupBy("tconst", "nconst").agg(
-        F.count(F.lit(1)).alias("_mc")
-    )
+    credits = cat.principals.where(F.col("category") == "actor").select("tconst", "nconst")
     movies = cat.title_basics.where(F.col("titleType") == "movie").select("tconst", "genres")
-    rated = (
-        movies.join(cat.ratings.select("tconst", tenths("averageRating").alias("_t")), "tconst")
-        .groupBy("tconst", "genres")
-        .agg(F.sum("_t").alias("_t"), F.count("_t").alias("_n"), F.count(F.lit(1)).alias("_rows"))
-    )
-    per_person = (
-        credits.join(rated, "tconst")
-        .select(
-            "nconst",
-            "tconst",
-            "genres",
-            F.explode(elements("genres")).alias("Genre"),
-            (F.col("_mc") * F.col("_t")).alias("_t"),
-            (F.col("_mc") * F.col("_n")).alias("_n"),
-            (F.col("_mc") * F.col("_rows")).alias("_rows"),
-        )
-        .groupBy("nconst", "Genre", "tconst", "genres")
-        .agg(F.sum("_t").alias("_t"), F.sum("_n").alias("_n"), F.sum("_rows").alias("_rows"))
-    )
-    names = cat.name_basics.groupBy("nconst", "primaryName").agg(F.count(F.lit(1)).alias("_k"))
+    rated = movies.join(cat.ratings.select("tconst", tenths("averageRating").alias("_t")), "tconst")
+    names = cat.name_basics.select("nconst", "primaryName")
     rows = (
-        per_person.join(names, "nconst")
-        .groupBy("primaryName", "Genre", "tconst", "genres")
-        .agg(
-            F.sum(F.col("_t") * F.col("_k")).alias("_t"),
-            F.sum(F.col("_n") * F.col("_k")).alias("_n"),
-            F.sum(F.col("_rows") * F.col("_k")).alias("_rows"),
-        )
+        credits.join(rated, "tconst")
+        .join(names, "nconst")
+        .select("primaryName", F.explode(elements("genres")).alias("Genre"), "tconst", "genres", "_t")
     )
     keys = ["primaryName", "Genre"]
-    stats = rows.groupBy(*keys).agg(
-        F.count_distinct("tconst").alias("NumberOfTitles"),
-        half_up_mean(F.sum("_t"), F.sum("_n"), 2).alias("AverageRating"),
+    per_title = rows.groupBy(*keys, "tconst").agg(
+        F.sum("_t").alias("_t"), F.count("_t").alias("_n"), F.collect_list("genres").alias("_texts")
     )
-    texts = (
-        rows.groupBy(*keys, "genres")
-        .agg(F.sum("_rows").alias("_c"))
-        .groupBy(*keys)
-        .agg(F.array_sort(F.collect_list(F.struct("genres", "_c"))).alias("_texts"))
-    )
-    listed = F.flatten(F.transform(F.col("_texts"), lambda x: F.array_repeat(x["genres"], x["_c"].cast("int"))))
-    table = stats.join(texts, [stats[k].eqNullSafe(texts[k]) for k in keys]).select(
-        *[stats[k] for k in keys],
-        "NumberOfTitles",
-        "AverageRating",
-        F.concat(F.lit("["), F.array_join(listed, ", "), F.lit("]")).alias("GenresList"),
+    texts = F.array_sort(F.flatten(F.collect_list("_texts")))
+    table = per_title.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("NumberOfTitles"),
+        half_up_mean(F.sum("_t"), F.sum("_n"), 2).alias("AverageRating"),
+        F.concat(F.lit("["), F.array_join(texts, ", "), F.lit("]")).alias("GenresList"),
     )
     histogram = table.groupBy(F.col("Genre").alias("_g"), F.col("AverageRating").alias("_r")).agg(
         F.count(F.lit(1)).alias("_same")
