@@ -13,12 +13,32 @@ from pyspark.sql import functions as F
 
 from marquee.sources.workspace import checkpoint_root
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def _cut(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def _cut_partitioned(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` so that later joins know its hash partitioning.
+
+    A checkpoint records the partitioning of the plan that wrote it, but an
+    adaptively executed plan reports none, so this one checkpoint job runs
+    with adaptive execution off.  Joins with the result then shuffle only the
+    other side.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(ADAPTIVE)
+    spark.conf.set(ADAPTIVE, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(ADAPTIVE, before)
+
+
 def bipartite_components(links: DataFrame, node: str, hub: str, max_iterations: int = 1000) -> DataFrame:
     """Connected components of the graph in which nodes sharing a hub are
     adjacent, labelled by the least node id reachable.
@@ -83,58 +103,98 @@ def pagerank(
     src: str = "src",
     dst: str = "dst",
     damping: float = 0.85,
-    tolerance: float = 1e-9,
-    max_iterations: int = 300,
-    check_every: int = 10,
+    relative_error: float = 1e-3,
+    max_iterations: int = 1000,
+    check_every: int = 5,
+    edges_per_split: int = 100000,
 ) -> DataFrame:
     """PageRank on an undirected graph given as one row per edge (either
     direction), every node having at least one edge.
 
-    Edges and nodes are hash-partitioned by node once and cached, so each
-    step shuffles only the rank contributions, which are combined map-side.
-    A total change below 1e-9 leaves every rank far within 0.1% of the fixed
-    point, since the remaining error is at most ``d / (1 - d)`` times the
-    last change.
-
-    Ranks start uniform and iterate r = (1 - d) / N + d * sum r(u) / deg(u)
-    until the total absolute change of one step drops below ``tolerance``;
-    the change is measured, and the ranks checkpointed, every
-    ``check_every`` steps, with the steps in between kept in memory.  Returns
-    (node, rank) with ranks summing to 1.
+    The ranks solve r = G r + b with G = d * (transition matrix)^T and
+    b = (1 - d) / N.  On an undirected graph the transition matrix is
+    similar to a symmetric one, so the eigenvalues of G are real and within
+    [-d, d].  That allows Chebyshev acceleration of the power iteration:
+    each step mixes the plain step G x + b with the previous iterate, and the
+    error falls by about (1 - sqrt(1 - d^2)) / d per step (0.56 for
+    d = 0.85) instead of d, about three times fewer steps.
+
+    The stopping rule does not rely on that: the residual s = G x + b - x of
+    the current iterate bounds its error, |r - x|_1 <= |s|_1 / (1 - d), and
+    no rank is below (1 - d) / N.  Iteration stops once that bound is a tenth
+    of ``relative_error`` times the least possible rank, so every rank is
+    within ``relative_error`` of the fixed point whatever N is.
+
+    Layout: the edge table is written once, hash-partitioned by (source,
+    split), where a node with more than ``edges_per_split`` edges spreads
+    them over several splits, so even a node holding a third of all edges is
+    shared by many tasks.  A step sends each node's value to its splits (one
+    row per split, a shuffle of about N rows), joins it with the edges in
+    place, and sums the contributions per destination, combined map-side.
+    The edges never move again.  Each node's first split also holds a self
+    row that carries its current and previous value through the same sum,
+    so a step reads the iterate once and the plan grows by one step per
+    step; it is checkpointed every ``check_every`` steps.
+    Returns (node, rank) with ranks summing to 1.
     """
-    both = edges.select(F.col(src).alias("_u"), F.col(dst).alias("_v")).unionByName(
-        edges.select(F.col(dst).alias("_u"), F.col(src).alias("_v"))
-    ).distinct()
+    both = _cut(
+        edges.select(F.col(src).alias("_u"), F.col(dst).alias("_v"))
+        .unionByName(edges.select(F.col(dst).alias("_u"), F.col(src).alias("_v")))
+        .distinct()
+    )
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     degrees = both.groupBy("_u").agg(F.count(F.lit(1)).alias("_deg"))
-    n = degrees.count()
+    splits = F.greatest(F.lit(1), F.ceil(F.col("_deg") / F.lit(edges_per_split))).cast("int")
+    nodes = _cut_partitioned(degrees.select("_u", "_deg", splits.alias("_splits")).repartition(parts, "_u"))
+    n = nodes.count()
     if n == 0:
-        return degrees.select(F.col("_u").alias("node"), F.lit(0.0).alias("rank"))
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out_edges = both.join(degrees, "_u").repartition(parts, "_u").persist()
-    nodes = degrees.select("_u").repartition(parts, "_u").persist()
-    ranks = _cut(nodes.select("_u", F.lit(1.0 / n).alias("rank")))
+        return nodes.select(F.col("_u").alias("node"), F.lit(0.0).alias("rank"))
+    bound = 0.1 * relative_error * (1.0 - damping) ** 2 / n
+    weighted = both.join(nodes, "_u").select(
+        "_u",
+        F.pmod(F.xxhash64("_v"), F.col("_splits").cast("long")).cast("int").alias("_s"),
+        "_v",
+        (F.lit(1.0) / F.col("_deg")).alias("_w"),
+        F.lit(False).alias("_self"),
+    )
+    selves = nodes.select(
+        "_u", F.lit(0).alias("_s"), F.col("_u").alias("_v"), F.lit(0.0).alias("_w"), F.lit(True).alias("_self")
+    )
+    out_edges = _cut_partitioned(weighted.unionByName(selves).repartition(parts, "_u", "_s"))
+    fan = _cut_partitioned(
+        nodes.select("_u", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)).alias("_s")).repartition(parts, "_u")
+    )
+    start = F.lit(1.0 / n)
+    state = _cut_partitioned(nodes.select("_u", start.alias("x"), start.alias("_prev")))
     base = (1.0 - damping) / n
+    rho2 = damping * damping
+    omega = 1.0
     for step in range(1, max_iterations + 1):
-        spread = (
-            out_edges.join(ranks, "_u")
-            .groupBy(F.col("_v").alias("_u"))
-            .agg(F.sum(F.col("rank") / F.col("_deg")).alias("_in"))
+        sums = (
+            out_edges.join(fan.join(state, "_u"), ["_u", "_s"])
+            .select(
+                F.col("_v").alias("_u"),
+                (F.col("x") * F.col("_w")).alias("_c"),
+                F.when(F.col("_self"), F.col("x")).alias("_x"),
+                F.when(F.col("_self"), F.col("_prev")).alias("_p"),
+            )
+            .groupBy("_u")
+            .agg(F.sum("_c").alias("_in"), F.max("_x").alias("_x"), F.max("_p").alias("_p"))
         )
-        updated = nodes.join(spread, "_u", "left").select(
-            "_u", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
+        omega = 1.0 if step == 1 else (2.0 / (2.0 - rho2) if step == 2 else 1.0 / (1.0 - rho2 * omega / 4.0))
+        plain = F.lit(base) + F.lit(damping) * F.col("_in")
+        state = sums.select(
+            "_u",
+            (F.lit(omega) * plain + F.lit(1.0 - omega) * F.col("_p")).alias("x"),
+            F.col("_x").alias("_prev"),
+            F.abs(plain - F.col("_x")).alias("_res"),
         )
-        if step % check_every == 0:
-            updated = _cut(updated)
-            delta = (
-                updated.join(ranks.withColumnRenamed("rank", "_old"), "_u")
-                .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
-                .first()[0]
-            )
-            ranks = updated
-            if (delta or 0.0) < tolerance:
+        if step % check_every == 0 or step == max_iterations:
+            state = _cut_partitioned(state)
+            residual = state.agg(F.sum("_res")).first()[0] or 0.0
+            if residual < bound:
+                # The residual measured the previous iterate, which is within the bound.
+                final = state.select("_u", F.col("_prev").alias("rank"))
                 break
-        else:
-            ranks = updated
-    out_edges.unpersist()
-    nodes.unpersist()
-    return ranks.select(F.col("_u").alias("node"), "rank")
+        final = state.select("_u", F.col("x").alias("rank"))
+    return final.select(F.col("_u").alias("node"), "rank")

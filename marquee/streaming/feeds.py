@@ -290,7 +290,8 @@ def rating_changes_late_rows(
     The running maximum over arrival order is computed in two levels so no
     task sees the whole feed: arrival time is cut into buckets; a prefix
     maximum runs over the per-bucket maxima (one row per bucket), and within
-    a bucket a range window covers the strictly earlier arrivals.
+    a bucket over the maxima per distinct arrival instant, so a bulk load
+    that delivers many rows at one instant adds one row to the window.
     """
     feed = spark.read.parquet(f"{folder.rstrip('/')}/rating_changes.parquet").dropDuplicates(["changeId"])
     arrival = F.unix_micros("loadedAt")
@@ -303,10 +304,12 @@ def rating_changes_late_rows(
     per_bucket = rows.groupBy("_bucket").agg(F.max("_ct").alias("_bmax"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_bucket", F.max("_bmax").over(before).alias("_prev"))
-    earlier_in_bucket = Window.partitionBy("_bucket").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
-    scored = rows.join(prefix, "_bucket").select(
+    per_instant = rows.groupBy("_bucket", "_at").agg(F.max("_ct").alias("_amax"))
+    earlier_in_bucket = Window.partitionBy("_bucket").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    instants = per_instant.select("_bucket", "_at", F.max("_amax").over(earlier_in_bucket).alias("_inb"))
+    scored = rows.join(prefix, "_bucket").join(instants, ["_bucket", "_at"]).select(
         "changeId", "tconst", "changedAt", "loadedAt", "_ct",
-        F.greatest(F.col("_prev"), F.max("_ct").over(earlier_in_bucket)).alias("_m"),
+        F.greatest(F.col("_prev"), F.col("_inb")).alias("_m"),
     )
     return scored.where(F.col("_ct") < F.col("_m") - F.lit(behind_seconds * 1_000_000)).select(
         "changeId", "tconst", "changedAt", "loadedAt",

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict, deque
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions.text import fold_text
@@ -101,10 +102,14 @@ def test_distances_match_breadth_first_search(spark):
     assert rows_of(bipartite_distances(df, "node", "hub", "absent")) == []
 
 
-def test_pagerank_matches_dense_solution(spark):
+@pytest.mark.parametrize("edges_per_split", [100000, 1])
+def test_pagerank_matches_dense_solution(spark, edges_per_split):
+    # A star around "c" gives one node many more edges than the rest; with one
+    # edge per split its edges are spread over as many splits as it has edges.
     edges = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "e"), ("f", "g")]
+    edges += [("c", f"s{i}") for i in range(12)] + [("s0", "s1"), ("s1", "a")]
     df = spark.createDataFrame(edges, "src string, dst string")
-    got = dict(rows_of(pagerank(df)))
+    got = dict(rows_of(pagerank(df, edges_per_split=edges_per_split)))
     nodes = sorted({x for e in edges for x in e})
     idx = {n: i for i, n in enumerate(nodes)}
     a = np.zeros((len(nodes), len(nodes)))
@@ -118,6 +123,34 @@ def test_pagerank_matches_dense_solution(spark):
     assert abs(sum(got.values()) - 1) < 1e-6
 
 
+def test_costar_pagerank_matches_linear_solve_on_catalogue(spark, data_dir):
+    import os
+
+    from marquee.plans import network
+
+    folder = os.path.join(data_dir, "sf0.001")
+    got = dict(rows_of(network.costar_pagerank(spark, folder)))
+    credits = spark.read.parquet(f"{folder}/principals.parquet").where(F.col("category").isin("actor", "actress"))
+    cast = defaultdict(set)
+    for t, p in credits.select("tconst", "nconst").collect():
+        cast[t].add(p)
+    adj = defaultdict(set)
+    for people in cast.values():
+        for a, b in itertools.permutations(people, 2):
+            adj[a].add(b)
+    nodes = sorted(adj)
+    assert set(got) == set(nodes)
+    idx = {x: i for i, x in enumerate(nodes)}
+    n = len(nodes)
+    m = np.zeros((n, n))
+    for a, bs in adj.items():
+        for b in bs:
+            m[idx[a], idx[b]] = 1.0 / len(bs)
+    r = np.linalg.solve(np.eye(n) - 0.85 * m.T, np.full(n, 0.15 / n))
+    worst = max(abs(got[x] - r[i]) / r[i] for x, i in idx.items())
+    assert worst <= 1e-3
+
+
 def test_fold_text_ignores_case_spacing_and_unicode_form():
     composed, decomposed = "Café", "Café"
     assert fold_text(f"  {composed}   DE  Paris ") == fold_text(f"{decomposed} de paris")
