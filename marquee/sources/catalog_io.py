@@ -111,7 +111,8 @@ def catalog_normalize(
         clean_table(cat[name], name).write.mode("overwrite").parquet(target)
         rows_out = spark.read.parquet(target).count()
         raw = cat[name].agg(F.count(F.lit(1)).alias("rows_in"))
-        parts.append(raw.select(F.lit(name).alias("table_name"), "rows_in", F.lit(rows_out).alias("rows_out")))
+        written = F.lit(rows_out).cast("bigint").alias("rows_out")
+        parts.append(raw.select(F.lit(name).alias("table_name"), "rows_in", written))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

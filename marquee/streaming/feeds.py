@@ -88,20 +88,30 @@ def rating_changes_dedup(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def _hourly(changes: DataFrame) -> DataFrame:
-    return (
-        changes.groupBy(F.window("changedAt", "1 hour"))
-        .agg(
-            F.count(F.lit(1)).alias("changes"),
-            F.size(F.collect_set("tconst")).cast("bigint").alias("titles"),
-            F.avg("averageRating").alias("mean_rating"),
-        )
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "changes",
-            "titles",
-            "mean_rating",
-        )
+    """Changes, distinct titles and mean rating per one-hour window.
+
+    Two chained window aggregates: per (hour, title), then per hour.  State
+    is kept per (hour, title) pair, spread over tasks by title, so no hour
+    ever holds its set of titles in one place; the second level only adds
+    the pairs' partial counts and sums.
+    """
+    per_title = changes.groupBy(F.window("changedAt", "1 hour").alias("_w"), "tconst").agg(
+        F.count(F.lit(1)).alias("_c"),
+        F.sum("averageRating").alias("_s"),
+        F.count("averageRating").alias("_n"),
+    )
+    per_hour = per_title.groupBy(F.window(F.window_time("_w"), "1 hour").alias("window")).agg(
+        F.sum("_c").alias("changes"),
+        F.count(F.lit(1)).alias("titles"),
+        F.sum("_s").alias("_s"),
+        F.sum("_n").alias("_n"),
+    )
+    return per_hour.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        F.col("changes").cast("bigint").alias("changes"),
+        "titles",
+        F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("mean_rating"),
     )
 
 
@@ -222,6 +232,15 @@ FROM principals GROUP BY nconst
 """
 
 
+def _title_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """(title, genre) pairs from the title table, each once; ``\\N`` is no genre."""
+    return (
+        spark.read.parquet(f"{folder.rstrip('/')}/title_basics.parquet")
+        .select("tconst", F.explode(elements("genres")).alias("genre"))
+        .distinct()
+    )
+
+
 def genre_change_counts_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Distinct changes and titles per genre, joining the change stream to the
     title table.
@@ -231,11 +250,7 @@ def genre_change_counts_stream(spark: SparkSession, folder: str, out_dir: str |
     genre when read.
     """
     table, checkpoint = _dirs(spark, out_dir, "genre_change_counts")
-    genres = (
-        spark.read.parquet(f"{folder.rstrip('/')}/title_basics.parquet")
-        .select("tconst", F.explode(elements("genres")).alias("genre"))
-        .distinct()
-    )
+    genres = _title_genres(spark, folder)
     changes = dedupe_changes(change_stream(spark, folder)).select("changeId", "tconst")
     per_pair = changes.join(genres, "tconst").groupBy("genre", "tconst").agg(F.count(F.lit(1)).alias("changes"))
     _run(
@@ -259,15 +274,143 @@ FROM c JOIN g ON g.tconst = c.tconst GROUP BY g.genre
 """
 
 
-def rating_change_bursts(spark: SparkSession, folder: str, gap: str = "30 minutes") -> DataFrame:
-    """Bursts of each title's changes: session windows of change time closed
-    by a quiet gap longer than ``gap``; each burst ends ``gap`` after its last
-    change."""
+def _hourly_by_genre(changes: DataFrame, genres: DataFrame) -> DataFrame:
+    """Changes and distinct titles per (one-hour window, genre).
+
+    As in the hourly totals, state is kept per (hour, genre, title) and the
+    second level only adds partial counts, so no hour or genre gathers its
+    titles in one place.
+    """
+    per_title = (
+        changes.select("changeId", "tconst", "changedAt")
+        .join(genres, "tconst")
+        .groupBy(F.window("changedAt", "1 hour").alias("_w"), "genre", "tconst")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    per_hour = per_title.groupBy(F.window(F.window_time("_w"), "1 hour").alias("window"), "genre").agg(
+        F.sum("_c").alias("changes"), F.count(F.lit(1)).alias("titles")
+    )
+    return per_hour.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "genre",
+        F.col("changes").cast("bigint").alias("changes"),
+        "titles",
+    )
+
+
+def genre_change_counts_hourly(
+    spark: SparkSession, folder: str, out_dir: str | None = None, close_feed: bool = True
+) -> DataFrame:
+    """Rating changes per genre and one-hour window of change time, from the
+    change stream joined to the title table, late arrivals included.
+
+    Like the hourly totals, windows are emitted in append mode once the
+    watermark (73 hours behind the newest change) passes them, so a stored
+    window never changes; with ``close_feed`` the windows a bounded feed
+    leaves open are computed from its tail once the stream has caught up.
+    Summed over genres per hour it pairs with the hourly totals.
+    """
+    table, checkpoint = _dirs(spark, out_dir, "genre_change_counts_hourly")
+    genres = _title_genres(spark, folder)
+    changes = dedupe_changes(change_stream(spark, folder))
+    _run(
+        _hourly_by_genre(changes, genres).writeStream.format("parquet").outputMode("append").option(
+            "checkpointLocation", checkpoint
+        ).option("path", table),
+        "genre_change_counts_hourly",
+    )
+    emitted = spark.read.parquet(table)
+    if not close_feed:
+        return emitted
+    closed = emitted.agg(F.max("window_end").alias("_end")).first()["_end"]
     feed = spark.read.parquet(f"{folder.rstrip('/')}/rating_changes.parquet").dropDuplicates(["changeId"])
-    sessions = feed.groupBy("tconst", F.session_window("changedAt", gap)).agg(
-        F.min("changedAt").alias("burst_start"), F.count(F.lit(1)).alias("changes")
+    if closed is not None:
+        feed = feed.where(F.col("changedAt") >= F.lit(closed))
+    return emitted.unionByName(_hourly_by_genre(feed, genres))
+
+
+GENRE_CHANGE_COUNTS_HOURLY_SQL = r"""
+WITH g AS (SELECT DISTINCT tconst, genre FROM (
+  SELECT tconst, unnest(string_split(genres, ',')) AS genre FROM title_basics) t WHERE genre <> '\N'),
+c AS (SELECT DISTINCT changeId, tconst, changedAt FROM rating_changes)
+SELECT time_bucket(INTERVAL 1 HOUR, c.changedAt) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, c.changedAt) + INTERVAL 1 HOUR AS window_end,
+       g.genre, count(*) AS changes, count(DISTINCT c.tconst) AS titles
+FROM c JOIN g ON g.tconst = c.tconst
+GROUP BY 1, 2, 3
+"""
+
+
+def rating_change_bursts(
+    spark: SparkSession, folder: str, gap_seconds: int = 1800, chunk_seconds: int = 3600
+) -> DataFrame:
+    """Bursts of each title's changes: runs of changes in change-time order
+    where no gap exceeds ``gap_seconds``; each burst ends ``gap_seconds``
+    after its last change.
+
+    A title's changes are never sorted in one task.  Change time is cut into
+    chunks of ``chunk_seconds`` and gaps are found within each (title, chunk)
+    with a window, giving burst pieces.  One summary row per (title, chunk)
+    then says whether its first piece continues the previous chunk's last
+    one; a running sum over those summaries, at most one row per chunk of the
+    feed's time span, numbers the bursts, and pieces are added up per burst.
+    """
+    feed = spark.read.parquet(f"{folder.rstrip('/')}/rating_changes.parquet").dropDuplicates(["changeId"])
+    gap_us = gap_seconds * 1_000_000
+    rows = feed.select(
+        "tconst",
+        "changeId",
+        F.unix_micros("changedAt").alias("_t"),
+        F.floor(F.unix_micros("changedAt") / F.lit(chunk_seconds * 1_000_000)).alias("_chunk"),
+    )
+    in_chunk = Window.partitionBy("tconst", "_chunk").orderBy("_t", "changeId")
+    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = rows.select(
+        "tconst",
+        "_chunk",
+        "_t",
+        "changeId",
+        F.when(
+            F.lag("_t").over(in_chunk).isNull() | (F.col("_t") - F.lag("_t").over(in_chunk) > F.lit(gap_us)), 1
+        ).otherwise(0).alias("_start"),
+    )
+    pieces = (
+        starts.select("tconst", "_chunk", "_t", F.sum("_start").over(running).alias("_piece"))
+        .groupBy("tconst", "_chunk", "_piece")
+        .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    )
+    chunks = pieces.groupBy("tconst", "_chunk").agg(
+        F.min("_first").alias("_cfirst"), F.max("_last").alias("_clast"), F.max("_piece").alias("_pieces")
+    )
+    along = Window.partitionBy("tconst").orderBy("_chunk")
+    joined = F.when(F.col("_cfirst") - F.lag("_clast").over(along) <= F.lit(gap_us), 1).otherwise(0)
+    numbered = chunks.select("tconst", "_chunk", "_pieces", joined.alias("_joins"))
+    before = Window.partitionBy("tconst").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = numbered.select(
+        "tconst",
+        "_chunk",
+        "_joins",
+        F.coalesce(F.sum(F.col("_pieces") - F.col("_joins")).over(before), F.lit(0)).alias("_offset"),
+    )
+    bursts = (
+        pieces.join(offsets, ["tconst", "_chunk"])
+        .select(
+            "tconst",
+            (F.col("_offset") + F.col("_piece") - F.col("_joins")).alias("_burst"),
+            "_first",
+            "_last",
+            "_n",
+        )
+        .groupBy("tconst", "_burst")
+        .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("changes"))
+    )
+    return bursts.select(
+        "tconst",
+        F.timestamp_micros("_first").alias("burst_start"),
+        F.timestamp_micros(F.col("_last") + F.lit(gap_us)).alias("burst_end"),
+        F.col("changes").cast("bigint").alias("changes"),
     )
-    return sessions.select("tconst", "burst_start", F.col("session_window.end").alias("burst_end"), "changes")
 
 
 RATING_CHANGE_BURSTS_SQL = """

@@ -152,14 +152,16 @@ def test_streams_resume_without_repeats_or_gaps(spark, tmp_path):
     assert late == [(3, 47 * 3600)]
 
 
-def test_bursts_split_only_on_gaps_longer_than_thirty_minutes(spark, tmp_path):
+@pytest.mark.parametrize("chunk_seconds", [3600, 600, 60])
+def test_bursts_split_only_on_gaps_longer_than_thirty_minutes(spark, tmp_path, chunk_seconds):
     from datetime import datetime, timedelta
 
+    # Chunks shorter than the gap make bursts span several chunks, some empty.
     base = datetime(2026, 2, 1, 8)
     offsets = [0, 30, 61, 62, 200]
     rows = [(i, "tt1", 5.0, 1, base + timedelta(minutes=m), base + timedelta(minutes=m, seconds=5)) for i, m in enumerate(offsets)]
     _feed(spark, str(tmp_path), rows)
-    out = sorted(rows_of(feeds.rating_change_bursts(spark, str(tmp_path))))
+    out = sorted(rows_of(feeds.rating_change_bursts(spark, str(tmp_path), chunk_seconds=chunk_seconds)))
     assert [(r[1], r[3]) for r in out] == [
         (base, 2),
         (base + timedelta(minutes=61), 2),
