@@ -93,3 +93,68 @@ def cooccurrence_pairs(
         .agg(F.count(F.lit(1)).alias(count))
         .where(F.col(count) >= min_count)
     )
+
+
+def size_band(c: str) -> F.Column:
+    """``floor(log2(c))`` of a positive count, exactly: its bit length minus one."""
+    return (F.length(F.bin(F.col(c).cast("long"))) - F.lit(1)).cast("int")
+
+
+def pairs_within_bands(
+    df: DataFrame,
+    group: str,
+    item: str,
+    band: str,
+    reach: int,
+    extra: Sequence[str] = (),
+    rows_per_bucket: int = 2000,
+    max_hot_groups: int = 10000,
+) -> DataFrame:
+    """Like :func:`pairs_within`, but only pairs whose integer ``band`` values
+    differ by at most ``reach``.
+
+    Rows meet per (group, band): each left row stays in its own band, each
+    right row is copied to its own band and the ``reach`` bands above it.  A
+    pair within one band is kept when ``left.item < right.item``; a pair
+    across bands meets once, with the higher band on the left, and is
+    turned around so that ``<item>_l < <item>_r``.  So every qualifying pair
+    is formed exactly once and no other pair is formed.  Large (group, band)
+    cells are split into buckets as in :func:`pairs_within`.  Returns
+    ``group``, ``<item>_l``, ``<item>_r`` and each ``extra`` column suffixed
+    ``_l`` and ``_r``.
+    """
+    cols = [item, *extra]
+    base = df.select(group, F.col(band).alias("_band"), *cols)
+    cell = F.struct(F.col(group).alias("g"), F.col("_band").alias("b"))
+    hot = hot_groups(base.select(cell.alias("_cell")), "_cell", rows_per_bucket, max_hot_groups)
+    buckets = F.coalesce(F.ceil(F.col("_size") / F.lit(rows_per_bucket)), F.lit(1)).cast("int")
+    left = (
+        base.select(cell.alias("_cell"), *cols)
+        .join(F.broadcast(hot), "_cell", "left")
+        .select(
+            "_cell",
+            F.explode(F.sequence(F.lit(0), buckets - 1)).alias("_b"),
+            *[F.col(c).alias(f"{c}_hi") for c in cols],
+        )
+    )
+    up = F.explode(F.sequence(F.col("_band"), F.col("_band") + F.lit(reach)))
+    right = (
+        base.select(group, F.col("_band").alias("_own"), up.alias("_band"), *cols)
+        .select(cell.alias("_cell"), (F.col("_band") == F.col("_own")).alias("_same"), *cols)
+        .join(F.broadcast(hot), "_cell", "left")
+        .select(
+            "_cell",
+            "_same",
+            F.pmod(F.xxhash64(F.col(item)), buckets.cast("long")).cast("int").alias("_b"),
+            *[F.col(c).alias(f"{c}_lo") for c in cols],
+        )
+    )
+    joined = left.join(right, ["_cell", "_b"]).where(
+        ~F.col("_same") | (F.col(f"{item}_hi") < F.col(f"{item}_lo"))
+    )
+    first = F.col(f"{item}_hi") < F.col(f"{item}_lo")
+    picked = [
+        F.when(first, F.col(f"{c}_hi")).otherwise(F.col(f"{c}_lo")).alias(f"{c}_l") for c in cols
+    ] + [F.when(first, F.col(f"{c}_lo")).otherwise(F.col(f"{c}_hi")).alias(f"{c}_r") for c in cols]
+    out = joined.select(F.col("_cell.g").alias(group), *picked)
+    return out.select(group, *[f"{c}_l" for c in cols], *[f"{c}_r" for c in cols])

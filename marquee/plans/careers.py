@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog, as_catalog
 from marquee.functions.lists import elements
 from marquee.functions.numeric import exact_mean, tenths
-from marquee.operators.pairs import pairs_within
+from marquee.operators.pairs import pairs_within, pairs_within_bands, size_band
 from marquee.operators.top import asc, desc, first_per_group
 from marquee.plans.views import performer_credits
 
@@ -241,16 +243,23 @@ def similar_performers(
     ``min_jaccard`` and at least ``min_shared`` shared titles.
 
     Jaccard at least t needs the smaller set to hold at least t times the
-    larger one, so pairs are filtered on sizes as soon as they are formed,
-    and people with fewer than ``min_shared`` titles never enter the pairing.
+    larger one, so two people whose sizes (bands of powers of two) are more
+    than ``ceil(log2(1 / t))`` bands apart are never paired: a busy
+    performer meets only co-stars of comparable size instead of every
+    co-star.  People with fewer than ``min_shared`` titles never enter the
+    pairing, and the exact size ratio is checked as soon as a pair forms.
     """
     cat = as_catalog(source, path)
     credits = performer_credits(cat).select("tconst", "nconst").distinct()
     sizes = credits.groupBy("nconst").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_shared)
     sized = credits.join(sizes, "nconst")
-    pairs = pairs_within(sized, "tconst", "nconst", ["size"]).where(
-        (F.least("size_l", "size_r") >= F.lit(min_jaccard) * F.greatest("size_l", "size_r"))
-    )
+    if 0 < min_jaccard <= 1:
+        reach = math.ceil(math.log2(1 / min_jaccard))
+        banded = sized.withColumn("_band", size_band("size"))
+        pairs = pairs_within_bands(banded, "tconst", "nconst", "_band", reach, ["size"])
+    else:
+        pairs = pairs_within(sized, "tconst", "nconst", ["size"])
+    pairs = pairs.where(F.least("size_l", "size_r") >= F.lit(min_jaccard) * F.greatest("size_l", "size_r"))
     shared = pairs.groupBy(
         F.col("nconst_l").alias("person1"), F.col("nconst_r").alias("person2"), "size_l", "size_r"
     ).agg(F.count(F.lit(1)).alias("shared"))

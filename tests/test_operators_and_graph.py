@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import fold_text
 from marquee.operators.graph import bipartite_components, bipartite_distances, pagerank
-from marquee.operators.pairs import cooccurrence_pairs, pairs_within
+from marquee.operators.pairs import cooccurrence_pairs, pairs_within, pairs_within_bands, size_band
+from marquee.plans.careers import similar_performers
 from marquee.operators.skew import with_group_size
 from marquee.operators.top import asc, desc, first_per_group
-from tests.conftest import rows_of
+from tests.conftest import make_catalog, rows_of
 
 
 def _links(seed=3, hubs=40, nodes=60, hot=25):
@@ -34,6 +35,59 @@ def test_pairs_within_splits_hot_groups_without_losing_pairs(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("reach", [0, 1, 2])
+def test_pairs_within_bands_keeps_exactly_the_near_pairs(spark, reach):
+    rnd = random.Random(7)
+    links = _links()
+    band_of = {n: rnd.randrange(5) for _, n in links}
+    rows = [(h, n, band_of[n]) for h, n in links]
+    df = spark.createDataFrame(rows, "hub string, node string, band int")
+    got = sorted(
+        rows_of(pairs_within_bands(df, "hub", "node", "band", reach, rows_per_bucket=4).select("hub", "node_l", "node_r"))
+    )
+    by_hub = defaultdict(list)
+    for h, n in links:
+        by_hub[h].append(n)
+    want = sorted(
+        (h, a, b)
+        for h, ns in by_hub.items()
+        for a, b in itertools.combinations(sorted(ns), 2)
+        if abs(band_of[a] - band_of[b]) <= reach
+    )
+    assert got == want
+
+
+def test_size_band_is_exact_at_powers_of_two(spark):
+    sizes = [1, 2, 3, 4, 7, 8, 9, 1023, 1024, 1025, 2**40 - 1, 2**40]
+    df = spark.createDataFrame([(x,) for x in sizes], "size long")
+    assert [r[0] for r in rows_of(df.select(size_band("size")))] == [x.bit_length() - 1 for x in sizes]
+
+
+def test_similar_performers_match_python(spark):
+    # Made-up credits: p1 and p2 share 3 of 4 titles, p3 is a busy performer
+    # on all of them, p4 shares 2 of 2 with p5, and p6 has a single title.
+    titles = {
+        "p1": ["t1", "t2", "t3", "t4"],
+        "p2": ["t1", "t2", "t3", "t5"],
+        "p3": [f"t{i}" for i in range(1, 40)],
+        "p4": ["t6", "t7"],
+        "p5": ["t6", "t7"],
+        "p6": ["t1"],
+    }
+    credits = [(t, 1, p, "actor" if i % 2 else "actress", "\\N", "\\N") for p, ts in titles.items() for i, t in enumerate(ts)]
+    credits += [("t1", 2, "p7", "director", "\\N", "\\N"), ("t1", 1, "p1", "actor", "\\N", "\\N")]
+    cat = make_catalog(spark, principals=credits)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in rows_of(similar_performers(cat))}
+    want = {}
+    for a, b in itertools.combinations(sorted(titles), 2):
+        sa, sb = set(titles[a]), set(titles[b])
+        shared, union = len(sa & sb), len(sa | sb)
+        if shared >= 2 and shared / union >= 0.5:
+            want[(a, b)] = (shared, shared / union)
+    assert got == want
+    assert set(got) == {("p1", "p2"), ("p4", "p5")}
+
+
 def test_cooccurrence_counts_distinct_baskets(spark):
     rows = [("b1", "x"), ("b1", "y"), ("b1", "y"), ("b2", "x"), ("b2", "y"), ("b3", "x"), ("b3", "z")]
     df = spark.createDataFrame(rows, "basket string, item string")
