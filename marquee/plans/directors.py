@@ -29,7 +29,7 @@ def last_film_of_each_director(
     """
     cat = as_catalog(source, path)
     titles = cat.title_basics.where(F.col("startYear") < before_year).select("tconst", "startYear", "primaryTitle")
-    credits = cat.principals.where(F.col("category") == "director").select("tconst", "nconst").distinct()
+    credits = cat.principals.where(F.col("category") == "director").select("tconst", "nconst")
     order = [desc("startYear"), asc("primaryTitle")]
     per_person = first_per_group(credits.join(titles, "tconst"), ["nconst"], order, ["startYear", "primaryTitle"])
     names = cat.name_basics.select("nconst", "primaryName").distinct()

@@ -80,9 +80,9 @@ def most_popular_title_of_each_actor(source: Catalog | SparkSession, path: str |
     """Highest vote count per (performer name, title text) over rated titles.
 
     Namesakes and same-named titles merge, so a person gets one row per title
-    text.  A maximum ignores multiplicity, so credits, titles and people are
-    deduplicated before each join, which also collapses the busiest
-    performer's rows before the join on the person id.
+    text.  A maximum ignores multiplicity, so repeated rows need no removal:
+    each step is a partial maximum, per (person, title text) before the join
+    on the person id, which also collapses the busiest performer's rows.
     """
     cat = as_catalog(source, path)
     titles = (
@@ -91,7 +91,7 @@ def most_popular_title_of_each_actor(source: Catalog | SparkSession, path: str |
         .groupBy("tconst", "primaryTitle")
         .agg(F.max("numVotes").alias("_v"))
     )
-    credits = performer_credits(cat).select("tconst", "nconst").distinct()
+    credits = performer_credits(cat).select("tconst", "nconst")
     per_person = credits.join(titles, "tconst").groupBy("nconst", "primaryTitle").agg(F.max("_v").alias("_v"))
     names = cat.name_basics.select("nconst", "primaryName").distinct()
     return (
@@ -166,7 +166,7 @@ def best_movie_in_actor_career(source: Catalog | SparkSession, path: str | None
     per_title = first_per_group(
         rated, ["tconst"], [desc("averageRating"), asc("primaryTitle"), desc("startYear")]
     )
-    credits = cat.principals.select("tconst", "nconst").distinct()
+    credits = cat.principals.select("tconst", "nconst")
     best = first_per_group(
         credits.join(per_title, "tconst"),
         ["nconst"],
@@ -209,7 +209,7 @@ def latest_movie_for_each_actor(source: Catalog | SparkSession, path: str | None
         ["tconst"],
         [desc("startYear"), asc("primaryTitle")],
     )
-    credits = cat.principals.select("tconst", "nconst").distinct()
+    credits = cat.principals.select("tconst", "nconst")
     best = first_per_group(
         credits.join(per_title, "tconst"),
         ["nconst"],

@@ -184,7 +184,7 @@ def known_for_without_credit(source: Catalog | SparkSession, path: str | None =
     """Known-for links (person, title) that no credit row of any category backs."""
     cat = as_catalog(source, path)
     links = cat.name_basics.select("nconst", F.explode(elements("knownForTitles")).alias("tconst")).distinct()
-    credited = cat.principals.select("nconst", "tconst").distinct()
+    credited = cat.principals.select("nconst", "tconst")
     return links.join(credited, ["nconst", "tconst"], "left_anti")
 
 
