@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -286,9 +287,23 @@ def title_sample_by_type(
     source: Catalog | SparkSession, path: str | None = None, fraction: float = 0.01, seed: int = 20240601
 ) -> DataFrame:
     """Reproducible Bernoulli sample: each title row kept independently with
-    probability ``fraction``, so every title type is sampled in proportion."""
+    probability ``fraction``, so every title type is sampled in proportion.
+
+    A row's draw is a hash of the seed, its file name and its row index in
+    that file, so the sample depends only on the input files and the seed,
+    never on how Spark splits the files into tasks.  Tables not read from
+    files fall back to Spark's own per-partition sampler.
+    """
     cat = as_catalog(source, path)
-    return cat.title_basics.sample(withReplacement=False, fraction=fraction, seed=seed)
+    tb = cat.title_basics
+    try:
+        tb.select("_metadata.file_name", "_metadata.row_index").schema
+    except AnalysisException:
+        return tb.sample(withReplacement=False, fraction=fraction, seed=seed)
+    scale = float(1 << 53)
+    position = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    draw = F.pmod(position, F.lit(1 << 53)) / F.lit(scale)
+    return tb.where(draw < F.lit(fraction))
 
 
 def credits_enriched(

@@ -282,6 +282,31 @@ def test_sample_is_reproducible_and_near_one_percent(spark, data_dir):
         assert abs(kept[t] - 0.01 * n) <= 4 * (0.01 * n) ** 0.5 + 1
 
 
+def test_sample_does_not_depend_on_how_files_are_split(spark, data_dir):
+    from marquee.plans import stats
+
+    folder = f"{data_dir}/sf0.01"
+    whole = sorted(map(str, rows_of(stats.title_sample_by_type(spark, folder))))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "20000")
+    try:
+        assert spark.read.parquet(f"{folder}/title_basics.parquet").rdd.getNumPartitions() > 1
+        split = sorted(map(str, rows_of(stats.title_sample_by_type(spark, folder))))
+    finally:
+        spark.conf.set(key, before)
+    assert split == whole
+
+
+def test_sample_falls_back_for_tables_built_in_memory(spark):
+    from marquee.plans import stats
+
+    rows = [(f"tt{i:07d}", "movie", "T", "T", 0, 2000, None, 90.0, "Drama") for i in range(2000)]
+    cat = make_catalog(spark, title_basics=rows)
+    kept = stats.title_sample_by_type(cat, fraction=0.5).count()
+    assert abs(kept - 1000) <= 4 * 1000**0.5 + 1
+
+
 def test_regression_recovers_known_coefficients(spark):
     from marquee.plans import models
     from tests.conftest import make_catalog
