@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog, as_catalog
 from marquee.functions.lists import elements
 from marquee.plans.views import performer_credits
+from marquee.sources.workspace import checkpoint_root
 
 
 def votes_quantiles_approx(
@@ -56,22 +60,54 @@ GROUP BY g.genre
 """
 
 
+def _local_heavy_hitters(column: str, error: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Per partition: the values holding at least ``error`` of its rows, with
+    their counts, and one total row carrying the partition's row count."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = None
+        rows = 0
+        for batch in batches:
+            vc = batch[column].value_counts()
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+            rows += len(batch)
+        if counts is not None:
+            heavy = counts[counts >= error * rows]
+            yield pd.DataFrame(
+                {column: heavy.index.astype(object), "credits": heavy.to_numpy(dtype="int64"), "rows": 0, "total": False}
+            )
+        yield pd.DataFrame({column: [None], "credits": [0], "rows": [rows], "total": [True]})
+
+    return run
+
+
 def frequent_credited_people_approx(
-    source: Catalog | SparkSession, path: str | None = None, min_share: float = 0.01
+    source: Catalog | SparkSession, path: str | None = None, min_share: float = 0.01, error: float = 0.001
 ) -> DataFrame:
-    """People holding at least ``min_share`` of all credit rows.
+    """People holding at least ``min_share`` of all credit rows, found in one
+    pass with estimates within ``error`` of the row count.
 
-    One aggregation pass counts rows per person with map-side combining,
-    after a count of the rows.  Counts are exact, which is within any error
-    bound.
+    Each partition counts its own rows and keeps only the people holding at
+    least ``error`` of them, at most ``1 / error`` per partition, plus its row
+    count; only those few rows are shuffled.  A person with ``min_share`` of
+    all rows holds at least that share of some partition, so is kept there.
+    A person's estimate is the sum of its kept counts: never above the true
+    count, and below it by less than ``error`` of each partition, so by less
+    than ``error * N`` in all.  Reporting estimates of at least
+    ``(min_share - error) * N`` therefore includes everyone at ``min_share``
+    and no one below ``min_share - error``.  The small per-partition result is
+    checkpointed, so the credits are read once.
     """
     cat = as_catalog(source, path)
-    total = cat.principals.count()
-    counts = cat.principals.groupBy("nconst").agg(F.count(F.lit(1)).alias("credits"))
-    return counts.where(F.col("credits") >= F.lit(min_share * total))
+    checkpoint_root(cat.spark)
+    schema = "nconst string, credits long, rows long, total boolean"
+    local = cat.principals.select("nconst").mapInPandas(_local_heavy_hitters("nconst", error), schema).checkpoint()
+    total = local.where(F.col("total")).agg(F.sum("rows")).first()[0] or 0
+    estimates = local.where(~F.col("total")).groupBy("nconst").agg(F.sum("credits").alias("credits"))
+    return estimates.where(F.col("credits") >= F.lit((min_share - error) * total))
 
 
-FREQUENT_CREDITED_PEOPLE_SQL = """
-SELECT nconst, count(*) AS credits FROM principals GROUP BY nconst
-HAVING count(*) >= 0.01 * (SELECT count(*) FROM principals)
+FREQUENT_CREDITED_PEOPLE_EXACT_SQL = """
+SELECT nconst, count(*) AS credits, count(*) / (SELECT count(*) FROM principals) AS share
+FROM principals GROUP BY nconst
 """

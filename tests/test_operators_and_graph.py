@@ -267,6 +267,48 @@ def test_approximate_answers_within_bounds(spark, data_dir):
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
 
 
+@pytest.mark.parametrize("max_bytes", [None, "20000"])
+def test_heavy_hitters_within_bounds(spark, data_dir, max_bytes):
+    from marquee.plans import sketches
+    from marquee.testing import duckdb_rows
+
+    folder = f"{data_dir}/sf0.01"
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    if max_bytes:
+        spark.conf.set(key, max_bytes)
+    try:
+        got = dict(rows_of(sketches.frequent_credited_people_approx(spark, folder)))
+    finally:
+        spark.conf.set(key, before)
+    _, exact = duckdb_rows(folder, sketches.FREQUENT_CREDITED_PEOPLE_EXACT_SQL)
+    total = sum(n for _, n, _ in exact)
+    counts = {p: n for p, n, _ in exact}
+    for person, n, share in exact:
+        if share >= 0.01:
+            assert person in got
+        if share < 0.009:
+            assert person not in got
+    for person, estimate in got.items():
+        assert abs(estimate - counts[person]) <= 0.001 * total
+
+
+def test_heavy_hitters_keep_a_person_spread_thin_over_partitions(spark):
+    # Made-up credits: "hot" holds 2% of all rows but only 2% of each of 20
+    # partitions; "cold" people hold far less than 1% each.
+    rows = []
+    for part in range(20):
+        rows += [(f"t{part}", 1, "hot", "actor", "x", "x")] * 2
+        rows += [(f"t{part}", 2, f"cold{part}_{i}", "actor", "x", "x") for i in range(98)]
+    from marquee.plans import sketches
+
+    cat = make_catalog(spark, principals=rows)
+    cat = cat.with_tables({"principals": cat.principals.repartition(20)})
+    got = dict(rows_of(sketches.frequent_credited_people_approx(cat)))
+    assert set(got) == {"hot"}
+    assert abs(got["hot"] - 40) <= 0.001 * 2000
+
+
 def test_sample_is_reproducible_and_near_one_percent(spark, data_dir):
     from marquee.plans import stats
 
