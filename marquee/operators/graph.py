@@ -73,6 +73,8 @@ def bipartite_distances(
 
     Each round expands only the newest frontier, and hubs already crossed are
     never expanded again, so every link is joined a bounded number of times.
+    Each round's new hubs and nodes are checkpointed once; the visited and
+    crossed sets are unions of those pieces, so nothing is rewritten.
     """
     spark = links.sparkSession
     links = links.select(hub, node).distinct()
@@ -92,8 +94,8 @@ def bipartite_distances(
         reached = _cut(reached)
         if reached.limit(1).count() == 0:
             break
-        visited = _cut(visited.unionByName(reached.withColumn("distance", F.lit(depth))))
-        crossed = _cut(crossed.unionByName(hubs))
+        visited = visited.unionByName(reached.withColumn("distance", F.lit(depth)))
+        crossed = crossed.unionByName(hubs)
         frontier = reached
     return visited
 
