@@ -89,6 +89,25 @@ def test_tsv_catalog_loads_every_table(spark, data_dir, tmp_path):
     assert loaded.akas.schema == SCHEMAS["akas"]
 
 
+def test_command_line_exports_reports_from_tsv_dumps(spark, data_dir, tmp_path, capsys):
+    from marquee.__main__ import main
+    from marquee.testing import normalise
+
+    cat = Catalog.from_parquet(spark, f"{data_dir}/sf0.001")
+    for name in CORE_TABLES:
+        write_tsv(cat[name], str(tmp_path / "dumps" / f"{name}.tsv"))
+    out = str(tmp_path / "reports")
+    names = ["popular_movies", "average_rate_per_genre"]
+    assert main(["export", "--tables", str(tmp_path / "dumps"), "--out", out, "--reports", ",".join(names)]) == 0
+    assert sorted(os.listdir(out)) == sorted(names)
+    for name in names:
+        report = export.REPORTS[name](cat)
+        back = read_csv(spark, f"{out}/{name}", report.schema)
+        assert normalise(rows_of(back)) == normalise(rows_of(report))
+    assert main(["export", "--tables", str(tmp_path / "dumps"), "--out", out, "--reports", "no_such"]) == 2
+    capsys.readouterr()
+
+
 def test_batch_export_writes_one_folder_per_report_and_reruns_cleanly(spark, data_dir, tmp_path):
     cat = Catalog.from_parquet(spark, f"{data_dir}/sf0.001")
     out = str(tmp_path / "reports")
