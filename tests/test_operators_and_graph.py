@@ -177,6 +177,28 @@ def test_pagerank_matches_dense_solution(spark, edges_per_split):
     assert abs(sum(got.values()) - 1) < 1e-6
 
 
+def test_pagerank_step_moves_node_values_not_edges(spark, monkeypatch):
+    import marquee.operators.graph as graph
+
+    plans = []
+    original = graph._cut_partitioned
+
+    def capture(df):
+        if "_res" in df.columns and not plans:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return original(df)
+
+    monkeypatch.setattr(graph, "_cut_partitioned", capture)
+    edges = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d")] + [("c", f"s{i}") for i in range(6)]
+    graph.pagerank(spark.createDataFrame(edges, "src string, dst string"), check_every=1, edges_per_split=2)
+    plan = plans[0]
+    # One shuffle sends node values to their splits, one sums contributions.
+    assert plan.count("Exchange hashpartitioning") == 2
+    lines = plan.splitlines()
+    edge_scans = [i for i, line in enumerate(lines) if "Scan ExistingRDD[_u" in line and "_self" in line]
+    assert edge_scans and all("Exchange" not in lines[i - 1] for i in edge_scans)
+
+
 def test_costar_pagerank_matches_linear_solve_on_catalogue(spark, data_dir):
     import os
 
