@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,18 +51,34 @@ def export_reports(
     parallelism: int = 4,
 ) -> dict[str, str]:
     """Write each report to ``<out_dir>/<name>`` as headered CSV, replacing
-    earlier output; returns the folder per report.
+    earlier output; returns the folder per report."""
+    return {name: folder for name, (folder, _) in export_reports_counted(cat, out_dir, reports, parallelism).items()}
 
-    Several reports are submitted at once from driver threads, so their
-    independent jobs share the cluster instead of queueing one by one.
+
+def export_reports_counted(
+    cat: Catalog,
+    out_dir: str,
+    reports: Mapping[str, Callable[[Catalog], DataFrame]] = REPORTS,
+    parallelism: int = 4,
+) -> dict[str, tuple[str, int]]:
+    """Like :func:`export_reports`, also returning the number of data rows
+    each write produced.
+
+    The rows are counted by an observation on the written DataFrame, in the
+    same pass as the write, so the count is exactly what was written: a
+    one-column report's NULL is an empty line that a CSV reader would skip,
+    but it is a row of the report.  Several reports are submitted at once
+    from driver threads, so their independent jobs share the cluster instead
+    of queueing one by one.
     """
     out_dir = out_dir.rstrip("/")
 
-    def run(item: tuple[str, Callable[[Catalog], DataFrame]]) -> tuple[str, str]:
+    def run(item: tuple[str, Callable[[Catalog], DataFrame]]) -> tuple[str, tuple[str, int]]:
         name, report = item
         target = f"{out_dir}/{name}"
-        write_csv(report(cat), target)
-        return name, target
+        seen = Observation(f"rows of {name}")
+        write_csv(report(cat).observe(seen, F.count(F.lit(1)).alias("rows")), target)
+        return name, (target, int(seen.get["rows"]))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return dict(pool.map(run, reports.items()))
@@ -72,15 +88,12 @@ def report_batch_export(
     source: SparkSession | Catalog, path: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Bind the seven tables once, export all 24 reports and return (report,
-    rows) with the data rows read back from each written folder."""
+    rows) with the number of data rows written to each folder."""
     cat = source if isinstance(source, Catalog) else load_parquet_catalog(source, path)
     spark = cat.spark
     out_dir = out_dir or work_dir(spark, "reports")
-    folders = export_reports(cat, out_dir)
-    counts = []
-    for name, folder in folders.items():
-        n = spark.read.options(header="true", multiLine="true").csv(folder).count()
-        counts.append((name, n))
+    written = export_reports_counted(cat, out_dir)
+    counts = [(name, rows) for name, (_, rows) in written.items()]
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(counts, schema)
 

@@ -108,6 +108,17 @@ def test_command_line_exports_reports_from_tsv_dumps(spark, data_dir, tmp_path,
     capsys.readouterr()
 
 
+def test_batch_export_counts_null_rows_of_one_column_reports(spark, tmp_path):
+    from tests.conftest import make_catalog
+
+    # Made-up localised titles: a NULL title is an empty line in the CSV file.
+    akas = [("tt1", 1, None, "UA", "\\N", "\\N", "\\N", 0), ("tt2", 1, "Назва", "UA", "\\N", "\\N", "\\N", 0)]
+    cat = make_catalog(spark, akas=akas)
+    counts = dict(rows_of(export.report_batch_export(cat, out_dir=str(tmp_path / "reports"))))
+    assert counts["titles_available_in_ukraine"] == 2
+    assert counts == {name: report(cat).count() for name, report in export.REPORTS.items()}
+
+
 def test_batch_export_writes_one_folder_per_report_and_reruns_cleanly(spark, data_dir, tmp_path):
     cat = Catalog.from_parquet(spark, f"{data_dir}/sf0.001")
     out = str(tmp_path / "reports")
