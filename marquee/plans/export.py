@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,21 +64,26 @@ def export_reports_counted(
     """Like :func:`export_reports`, also returning the number of data rows
     each write produced.
 
-    The rows are counted by an observation on the written DataFrame, in the
-    same pass as the write, so the count is exactly what was written: a
-    one-column report's NULL is an empty line that a CSV reader would skip,
-    but it is a row of the report.  Several reports are submitted at once
-    from driver threads, so their independent jobs share the cluster instead
-    of queueing one by one.
+    Each report is computed once: it is persisted, counted and written from
+    the same stored partitions (in order, for a sorted report), then
+    released.  The count is taken from the rows, not from the written files,
+    because a one-column report's NULL is an empty line that a CSV reader
+    skips, yet it is a row of the report.  Several reports are submitted at
+    once from driver threads, so their independent jobs share the cluster
+    instead of queueing one by one.
     """
     out_dir = out_dir.rstrip("/")
 
     def run(item: tuple[str, Callable[[Catalog], DataFrame]]) -> tuple[str, tuple[str, int]]:
         name, report = item
         target = f"{out_dir}/{name}"
-        seen = Observation(f"rows of {name}")
-        write_csv(report(cat).observe(seen, F.count(F.lit(1)).alias("rows")), target)
-        return name, (target, int(seen.get["rows"]))
+        rows = report(cat).persist()
+        try:
+            n = rows.count()
+            write_csv(rows, target)
+        finally:
+            rows.unpersist()
+        return name, (target, n)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return dict(pool.map(run, reports.items()))

@@ -1,5 +1,7 @@
 """File round trips, early failure on missing tables, and stream restarts."""
 
+import csv
+import glob
 import os
 import shutil
 
@@ -127,8 +129,12 @@ def test_batch_export_writes_one_folder_per_report_and_reruns_cleanly(spark, dat
     assert first == second and len(first) == 24
     assert sorted(os.listdir(out)) == sorted(export.REPORTS)
     assert first["popular_movies"] == titles.popular_movies(cat).count()
-    ordered = spark.read.options(header="true").csv(f"{out}/titles_available_in_ukraine")
-    names = [r[0] for r in ordered.collect()]
+    # The report's order holds across its part files taken in name order.
+    names = []
+    for part in sorted(glob.glob(f"{out}/titles_available_in_ukraine/part-*.csv")):
+        with open(part, newline="", encoding="utf-8") as f:
+            names += [row[0] if row else None for row in list(csv.reader(f))[1:]]
+    assert len(names) == first["titles_available_in_ukraine"]
     assert names == sorted(names, key=lambda x: (x is not None, x or ""))
 
 
