@@ -330,7 +330,9 @@ def actor_collaborations(
         .join(cat.name_basics.select("nconst", "primaryName"), "nconst")
         .distinct()
     )
-    busy = credits.groupBy("primaryName").agg(F.count_distinct("tconst").alias("_titles"))
+    # Rows per name bound its distinct titles from above, so this keeps every
+    # name that can qualify; the exact count is taken on the pairs.
+    busy = credits.groupBy("primaryName").agg(F.count(F.lit(1)).alias("_titles"))
     credits = credits.join(
         busy.where(F.col("_titles") >= min_titles).select("primaryName"), "primaryName", "left_semi"
     ).unionByName(credits.where(F.col("primaryName").isNull()))
