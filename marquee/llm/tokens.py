@@ -35,7 +35,7 @@ class WordCachedTokenizer:
     costs time and never changes an id.
     """
 
-    def __init__(self, definition: str, max_words: int = 500_000) -> None:
+    def __init__(self, definition: str, max_words: int = 1_200_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
