@@ -39,30 +39,55 @@ def _cut_partitioned(df: DataFrame) -> DataFrame:
         spark.conf.set(ADAPTIVE, before)
 
 
-def bipartite_components(links: DataFrame, node: str, hub: str, max_iterations: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)`` for every node of an undirected graph, labelled by the
+    least node reachable.
+
+    Each round rewires edges twice: every node first ties its larger neighbours, then
+    its smaller ones, to the least node it knows.  The graph shrinks to one star for
+    each component in a number of rounds that grows with the logarithm of the longest
+    path, and the loop ends when only stars are left.  Least neighbours are
+    checkpointed before they are joined back, so that a node with very many edges can
+    be split among tasks.
+    """
+
+    def least_of(pairs: DataFrame) -> DataFrame:
+        return _cut(pairs.groupBy("u").agg(F.min("v").alias("m")))
+
+    u, v, m = F.col("u"), F.col("v"), F.col("m")
+    start = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
+    links = _cut(start.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    alone = links.where(u == v).select("u", "v")
+    links = links.where(u != v)
+    while True:
+        both = links.unionByName(links.select(v.alias("u"), u.alias("v")))
+        larger = both.join(least_of(both), "u").where(v > u).select(v.alias("u"), F.least(u, m).alias("v"))
+        larger = _cut(larger.distinct())
+        smaller = larger.join(least_of(larger), "u")
+        smaller = smaller.where(v != m).select(v.alias("u"), m.alias("v")).unionByName(smaller.select("u", m.alias("v")))
+        links = _cut(smaller.distinct())
+        # Only stars are left when every node has one parent and no parent has its own.
+        roots = links.select(v.alias("u"), F.lit(1).alias("_root")).distinct()
+        parents = links.groupBy("u").agg(F.count(F.lit(1)).alias("_n")).join(roots, "u", "left")
+        if parents.where("_n > 1 OR _root IS NOT NULL").limit(1).count() == 0:
+            break
+    roots = links.select(v.alias("u"), "v").unionByName(alone).distinct()
+    found = links.unionByName(roots).groupBy("u").agg(F.min("v").alias("v"))
+    return found.select(u.alias("node"), v.alias("component"))
+
+
+def bipartite_components(links: DataFrame, node: str, hub: str) -> DataFrame:
     """Connected components of the graph in which nodes sharing a hub are
     adjacent, labelled by the least node id reachable.
 
-    ``links`` holds (hub, node) rows.  Labels propagate node -> hub -> node
-    as minimum aggregates, so a hub with many nodes never generates the
-    pairs among them.  Returns (node, component).
+    ``links`` holds (hub, node) rows.  A hub's nodes are tied to its least node, which
+    connects them as the pairs among them would, without generating those.  Returns
+    (node, component).
     """
-    links = links.select(hub, node).distinct()
-    labels = _cut(links.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_iterations):
-        hub_labels = links.join(labels, node).groupBy(hub).agg(F.min("label").alias("_hl"))
-        offered = links.join(hub_labels, hub).groupBy(node).agg(F.min("_hl").alias("_new"))
-        updated = labels.join(offered, node, "left").select(
-            node,
-            F.col("label").alias("_old"),
-            F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"),
-        )
-        updated = _cut(updated)
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if changed == 0:
-            break
-    return labels.select(node, F.col("label").alias("component"))
+    links = _cut(links.select(hub, node).distinct())
+    least = _cut(links.groupBy(hub).agg(F.min(node).alias("_least")))
+    found = connected_components(links.join(least, hub), node, "_least")
+    return found.select(F.col("node").alias(node), "component")
 
 
 def bipartite_distances(
