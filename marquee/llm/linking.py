@@ -14,7 +14,11 @@ from marquee.operators.graph import connected_components
 PIVOTS = 2
 
 
-def linked_groups(lists: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(
+    lists: DataFrame,
+    confirm: Callable[[DataFrame], DataFrame],
+    confirm_members: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """``(id, component)`` for every id in ``lists``, rows of (value, id).
 
     Two items that share a value are linked if ``confirm`` returns their pair from a
@@ -22,7 +26,9 @@ def linked_groups(lists: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -
     size, and only the groups matter, so each list is first compared with one of its
     members, ``PIVOTS`` times over.  That joins most of a large group.  Members that
     are still apart afterwards are compared pair by pair: no link between two groups
-    is lost.
+    is lost.  ``confirm_members``, where given, does this last step: from rows of
+    (value, id, component) it returns the links (x, y) between different components of a
+    list, without a table of all their pairs.
     """
     links: list[DataFrame] = []
     items = lists.select("id").distinct()
@@ -40,12 +46,15 @@ def linked_groups(lists: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -
         if turn < PIVOTS:
             met = placed.join(open_lists, "value").where(F.col("component") != F.col("pivot.component"))
             found = met.select(F.least("id", "pivot.id").alias("x"), F.greatest("id", "pivot.id").alias("y"))
+        elif confirm_members is not None:
+            found = stored(placed.join(open_lists.select("value"), "value"), "open-members")
         else:
             left = stored(placed.join(open_lists.select("value"), "value"), "open-members")
             right = left.select("value", F.col("id").alias("y"), F.col("component").alias("other"))
             met = left.join(right, "value").where(F.col("component") < F.col("other"))
             found = met.select(F.least("id", "y").alias("x"), F.greatest("id", "y").alias("y"))
-        new = stored(confirm(found.distinct()), "links")
+        last = turn == PIVOTS and confirm_members is not None
+        new = stored(confirm_members(found) if last else confirm(found.distinct()), "links")
         if new.limit(1).count():
             links.append(new)
             joined = connected_components(reduce(DataFrame.unionByName, links), "x", "y")

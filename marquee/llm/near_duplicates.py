@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 from marquee.llm.linking import linked_groups
 from marquee.llm.tables import id_and_text, read_table, stored
 from marquee.llm.words import Words, in_batches, runs_of
+from marquee.operators.graph import bipartite_components
 
 SHINGLE = 5
 SKETCH = 64
+BLOCK = 2000
 BROADCAST_IDS = 1_000_000
 
 
@@ -125,6 +127,49 @@ def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: in
     return full.where(common * 100 >= union * percent).select("x", "y")
 
 
+def links_among(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links (x, y) between different components of ``members`` (value, id, component).
+
+    Members that values tie together, directly or through others, are compared in blocks
+    of about ``BLOCK``, one task for each two blocks.  A task counts common shingles for
+    all its pairs at once and returns only true links.
+    """
+    tied = bipartite_components(members.select("value", "id"), "id", "value").withColumnRenamed("component", "blob")
+    sizes = tied.groupBy("blob").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks").cast("long")).cast("int").alias("block")
+    placed = tied.join(sizes, "blob").select("blob", "id", "blocks", block)
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    placed = placed.select("blob", "id", "block", other)
+    task = ["blob", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")]
+    rows = placed.join(members.select("id", "component").distinct(), "id").join(sets, "id")
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, parts = table["id"].to_numpy(), table["component"].to_numpy()
+        shingles = table["shingles"].combine_chunks()
+        sizes = np.diff(shingles.offsets.to_numpy())
+        left = np.flatnonzero(table["block"].to_numpy() == table["i"][0].as_py())
+        right = np.flatnonzero(table["block"].to_numpy() == table["j"][0].as_py())
+        row_of, column_of = np.full(len(ids), -1), np.full(len(ids), -1)
+        row_of[left], column_of[right] = np.arange(len(left)), np.arange(len(right))
+        values, owners = shingles.flatten().to_numpy(), np.repeat(np.arange(len(ids)), sizes)
+        order = np.argsort(values, kind="stable")
+        values, owners = values[order], owners[order]
+        cuts = np.append(np.flatnonzero(np.append(True, values[1:] != values[:-1])), len(values))
+        common = np.zeros((len(left), len(right)), np.int32)
+        for k in np.flatnonzero(np.diff(cuts) > 1):
+            held = owners[cuts[k] : cuts[k + 1]]
+            rows, columns = row_of[held], column_of[held]
+            common[np.ix_(rows[rows >= 0], columns[columns >= 0])] += 1
+        union = sizes[left][:, None] + sizes[right][None, :] - common
+        apart = parts[left][:, None] != parts[right][None, :]
+        a, b = np.nonzero(apart & (common.astype(np.int64) * 100 >= union.astype(np.int64) * percent))
+        x, y = ids[left[a]], ids[right[b]]
+        return pa.table({"x": np.minimum(x, y), "y": np.maximum(x, y)})
+
+    rows = rows.select(*task, "id", "component", "block", "shingles")
+    return rows.groupBy("blob", "i", "j").applyInArrow(compare, "x long, y long").distinct()
+
+
 def group_similar(
     docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -148,7 +193,11 @@ def group_similar(
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
     sets = stored(full_sets(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"])), "full-sets")
 
-    groups = linked_groups(lists, lambda pairs: confirmed(pairs, classes, sets, percent))
+    groups = linked_groups(
+        lists,
+        lambda pairs: confirmed(pairs, classes, sets, percent),
+        lambda members: links_among(members, sets, percent),
+    )
     labels = members.join(groups, "id", "left").select("high", "low", "n", F.coalesce("component", "id").alias("_label"))
     # Stored, so that the join can split the class of a text with very many copies.
     labels = stored(labels, "labels")
