@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import id_and_text, quoted, read_table, stored
@@ -35,16 +35,18 @@ def word_lists(docs: DataFrame) -> DataFrame:
     return docs.withColumn("words", F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).drop("text")
 
 
+def reached_levels(category: str) -> Column:
+    reached = F.sequence(F.lit(0), F.floor(F.col(category + "_p") * LEVELS).cast("int"))
+    return F.transform(reached, lambda level: F.concat(F.lit(f"\n{category} "), level.cast("string")))
+
+
 def with_vector(df: DataFrame, earlier: Sequence[str]) -> DataFrame:
     """``df`` with ``_input``, a sparse vector of the words that occur.
 
     An earlier category's probability joins them as up to ``LEVELS`` extra features,
     one for each level that it reaches, so a linear model can follow it closely.
     """
-    levels = [
-        F.transform(F.sequence(F.lit(0), F.floor(F.col(c + "_p") * LEVELS)), lambda x, c=c: F.concat(F.lit(f"\n{c} "), x))
-        for c in earlier
-    ]
+    levels = [reached_levels(c) for c in earlier]
     every = df.withColumn("_words", F.concat("words", *levels))
     vector = HashingTF(inputCol="_words", outputCol="_input", numFeatures=FEATURES, binary=True)
     return vector.transform(every).drop("_words")
