@@ -43,9 +43,3 @@ def clean_elements(c: str | Column) -> Column:
 def first_element(c: str | Column) -> Column:
     """Text before the first comma (the whole text when there is none)."""
     return F.substring_index(_col(c), ",", 1)
-
-
-def missing_to_null(c: str | Column) -> Column:
-    """``\\N`` or the empty string as NULL; other text unchanged."""
-    col = _col(c)
-    return F.when((col == F.lit(MISSING)) | (col == F.lit("")), F.lit(None)).otherwise(col)

@@ -8,10 +8,12 @@ which survives the loss of executors.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.sources.workspace import checkpoint_root
+from marquee.sources.workspace import checkpoint_root, work_dir
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -21,6 +23,14 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared working folder and read back.  Unlike a checkpoint,
+    a small table comes back in few partitions, and so costs few shuffle files."""
+    path = work_dir(df.sparkSession, "graph")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _cut_partitioned(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` so that later joins know its hash partitioning.
 
@@ -52,20 +62,20 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
 
     def least_of(pairs: DataFrame) -> DataFrame:
-        return _cut(pairs.groupBy("u").agg(F.min("v").alias("m")))
+        return _written(pairs.groupBy("u").agg(F.min("v").alias("m")))
 
     u, v, m = F.col("u"), F.col("v"), F.col("m")
     start = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-    links = _cut(start.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    links = _written(start.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     alone = links.where(u == v).select("u", "v")
     links = links.where(u != v)
     while True:
         both = links.unionByName(links.select(v.alias("u"), u.alias("v")))
         larger = both.join(least_of(both), "u").where(v > u).select(v.alias("u"), F.least(u, m).alias("v"))
-        larger = _cut(larger.distinct())
+        larger = _written(larger.distinct())
         smaller = larger.join(least_of(larger), "u")
         smaller = smaller.where(v != m).select(v.alias("u"), m.alias("v")).unionByName(smaller.select("u", m.alias("v")))
-        links = _cut(smaller.distinct())
+        links = _written(smaller.distinct())
         # Only stars are left when every node has one parent and no parent has its own.
         roots = links.select(v.alias("u"), F.lit(1).alias("_root")).distinct()
         parents = links.groupBy("u").agg(F.count(F.lit(1)).alias("_n")).join(roots, "u", "left")
@@ -84,14 +94,14 @@ def bipartite_components(links: DataFrame, node: str, hub: str) -> DataFrame:
     connects them as the pairs among them would, without generating those.  Returns
     (node, component).
     """
-    links = _cut(links.select(hub, node).distinct())
-    least = _cut(links.groupBy(hub).agg(F.min(node).alias("_least")))
+    links = _written(links.select(hub, node).distinct())
+    least = _written(links.groupBy(hub).agg(F.min(node).alias("_least")))
     found = connected_components(links.join(least, hub), node, "_least")
     return found.select(F.col("node").alias(node), "component")
 
 
 def bipartite_distances(
-    links: DataFrame, node: str, hub: str, source: str, max_iterations: int = 10000
+    links: DataFrame, node: str, hub: str, source: str
 ) -> DataFrame:
     """Breadth-first distances from ``source`` where nodes sharing a hub are
     one step apart.  Returns (node, distance) for reachable nodes only.
@@ -102,12 +112,12 @@ def bipartite_distances(
     crossed sets are unions of those pieces, so nothing is rewritten.
     """
     spark = links.sparkSession
-    links = links.select(hub, node).distinct()
+    links = _cut(links.select(hub, node).distinct())
     start = links.where(F.col(node) == source).select(node).distinct()
     visited = _cut(start.withColumn("distance", F.lit(0)))
     frontier = visited.select(node)
     crossed = _cut(spark.createDataFrame([], links.select(hub).schema))
-    for depth in range(1, max_iterations + 1):
+    for depth in count(1):
         hubs = links.join(frontier, node).select(hub).distinct().join(crossed, hub, "left_anti")
         hubs = _cut(hubs)
         reached = (
@@ -131,7 +141,6 @@ def pagerank(
     dst: str = "dst",
     damping: float = 0.85,
     relative_error: float = 1e-3,
-    max_iterations: int = 1000,
     check_every: int = 5,
     edges_per_split: int = 100000,
 ) -> DataFrame:
@@ -196,7 +205,7 @@ def pagerank(
     base = (1.0 - damping) / n
     rho2 = damping * damping
     omega = 1.0
-    for step in range(1, max_iterations + 1):
+    for step in count(1):
         sums = (
             out_edges.join(fan.join(state, "_u"), ["_u", "_s"])
             .select(
@@ -216,7 +225,7 @@ def pagerank(
             F.col("_x").alias("_prev"),
             F.abs(plain - F.col("_x")).alias("_res"),
         )
-        if step % check_every == 0 or step == max_iterations:
+        if step % check_every == 0:
             state = _cut_partitioned(state)
             residual = state.agg(F.sum("_res")).first()[0] or 0.0
             if residual < bound:

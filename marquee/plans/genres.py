@@ -57,17 +57,15 @@ def total_number_of_movies_each_year_per_genre(
     """Title counts per genre (rows) and start year (columns), any title type.
 
     One column per year in ascending order, named by the year; a cell with no
-    titles is NULL.  Without ``years`` the columns are the distinct non-NULL
-    start years, found with one small aggregate.
+    titles is NULL.  Without ``years`` the columns are the distinct start years
+    of titles with a known genre, found with one small aggregate.
     """
     cat = as_catalog(source, path)
     rows = cat.title_basics.where(F.col("startYear").isNotNull()).select(
         F.explode(elements("genres")).alias("Genre"), "startYear"
     )
     if years is None:
-        years = sorted(
-            r[0] for r in cat.title_basics.where(F.col("startYear").isNotNull()).select("startYear").distinct().collect()
-        )
+        years = [r[0] for r in rows.select("startYear").distinct().collect()]
     return pivot_counts(rows, "Genre", "startYear", sorted(years))
 
 

@@ -100,7 +100,7 @@ def adult_title_classifier(
     labelled = data.where(F.col("isAdult").isin(0, 1)).withColumn("label", F.col("isAdult").cast("double"))
     pipeline = Pipeline(
         stages=[
-            RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"\W+", toLowercase=True),
+            RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"(?U)\W+", toLowercase=True),
             HashingTF(inputCol="_words", outputCol="_wf", numFeatures=1 << 14),
             HashingTF(inputCol="_genres", outputCol="_gf", numFeatures=256),
             VectorAssembler(inputCols=["_wf", "_gf", "_runtime", "_runtime_missing"], outputCol="features"),

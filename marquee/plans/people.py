@@ -18,12 +18,6 @@ from marquee.operators.top import asc, desc, first_per_group
 from marquee.plans.views import PERFORMER_CATEGORIES, performer_credits, person_row
 
 
-def _professions(cat: Catalog) -> DataFrame:
-    return cat.name_basics.select(
-        "primaryName", "birthYear", "deathYear", F.explode(elements("primaryProfession", keep_missing=True)).alias("_p")
-    )
-
-
 def actors_who_are_younger_thirty(
     source: Catalog | SparkSession, path: str | None = None, born_after: int = 1993
 ) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions.text import fold_text
-from marquee.operators.graph import bipartite_components, bipartite_distances, pagerank
+from marquee.operators.graph import bipartite_components, bipartite_distances, connected_components, pagerank
 from marquee.operators.pairs import cooccurrence_pairs, pairs_within, pairs_within_bands, size_band
 from marquee.plans.careers import similar_performers
 from marquee.operators.skew import with_group_size
@@ -398,3 +398,10 @@ def test_adult_classifier_beats_majority_on_held_out_titles(spark, data_dir):
     majority = held.agg(F.avg((F.col("isAdult") == 0).cast("double"))).first()[0]
     assert scored.count() == spark.read.parquet(f"{data_dir}/sf0.01/title_basics.parquet").count()
     assert acc >= majority - 0.01
+
+
+def test_components_of_a_long_chain_converge(spark):
+    n = 3000
+    chain = spark.range(n).selectExpr("(id * 7919) % 3001 AS src", "((id + 1) * 7919) % 3001 AS dst")
+    found = connected_components(chain).collect()
+    assert len(found) == n + 1 and {r.component for r in found} == {0}

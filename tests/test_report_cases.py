@@ -202,7 +202,7 @@ def test_actor_analytics_repeats_lists_and_rank_gaps(spark):
 
 
 def test_pivot_cells_without_titles_are_null(spark):
-    cat = make_catalog(spark, title_basics=[tb("tt1", genres_="Drama", year=2000), tb("tt2", genres_="Comedy", year=2001)])
+    cat = make_catalog(spark, title_basics=[tb("tt1", genres_="Drama", year=2000), tb("tt2", genres_="Comedy", year=2001), tb("tt3", genres_="\\N", year=1970)])
     out = {r[0]: tuple(r[1:]) for r in rows_of(genres.total_number_of_movies_each_year_per_genre(cat))}
     assert out == {"Drama": (1, None), "Comedy": (None, 1)}
 
