@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.sources.workspace import checkpoint_root, work_dir
+from marquee.sources.workspace import checkpoint_root, written
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -24,11 +24,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def _written(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared working folder and read back.  Unlike a checkpoint,
-    a small table comes back in few partitions, and so costs few shuffle files."""
-    path = work_dir(df.sparkSession, "graph")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written(df, "graph")
 
 
 def _cut_partitioned(df: DataFrame) -> DataFrame:

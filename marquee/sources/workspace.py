@@ -10,8 +10,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,3 +33,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder path under the checkpoint directory, unique to this call."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within this block, a query's shuffle files go as soon as the query has ended,
+    instead of whenever the driver collects its garbage."""
+    before = spark.conf.get(RELEASE)
+    spark.conf.set(RELEASE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE, before)
+
+
+def written(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
+    """``df`` written once as Parquet to a new working folder and read back.
+
+    Later jobs reread the files instead of repeating the work, also after executors are
+    lost, and nothing needs the shuffle files of the work any more.  Unlike a checkpoint,
+    a small table comes back in few partitions.
+    """
+    path = work_dir(df.sparkSession, name)
+    with shuffles_released(df.sparkSession):
+        df.write.option("compression", compression).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
