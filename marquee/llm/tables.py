@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.sources.workspace import work_dir
+from marquee.sources.workspace import written
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,9 +30,7 @@ def stored(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     """``df`` written once as Parquet in the session's shared working folder
     and read back.  Later jobs reread the files instead of repeating the work,
     also after executors are lost."""
-    path = work_dir(df.sparkSession, name)
-    df.write.option("compression", compression).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written(df, name, compression)
 
 
 def ascii_lower(text: Column) -> Column:
