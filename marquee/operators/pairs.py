@@ -1,11 +1,9 @@
 """Pairs of items that share a group (a title's cast, a title's directors).
 
-Pair generation is quadratic in a group's size, so a single huge group can
-pin one task.  ``pairs_within`` finds the largest groups with a bounded
-aggregate (at most ``max_hot_groups`` of them reach the driver), splits each
-into buckets by a hash of the item, and replicates the left side across the
-buckets: every pair is still produced exactly once, but a hot group's pairs
-are spread over many tasks instead of one.
+Pair generation is quadratic in a group's size, so a single huge group can pin one
+task.  Groups above a number of rows are therefore split into buckets by a hash of the
+item, and one task joins one bucket with one other: every pair is still produced
+exactly once, and what a task holds does not grow with the group.
 """
 
 from __future__ import annotations
@@ -14,30 +12,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from marquee.sources.workspace import written
 
-def hot_groups(df: DataFrame, group: str, min_rows: int, max_groups: int) -> DataFrame:
-    """Groups with more than ``min_rows`` rows, at most ``max_groups`` of them.
 
-    Returns a small DataFrame ``(group, _size)`` built from a bounded collect,
-    safe to broadcast whatever the input size.
+def hot_groups(df: DataFrame, group: str, min_rows: int) -> DataFrame:
+    """``(group, _size)`` of every group with more than ``min_rows`` rows.
+
+    Written once: Spark then knows its true size and broadcasts it only if it is small.
+    Otherwise it can split the busiest groups in the join, which it can't do beside an
+    aggregate on the same key.
     """
-    spark = df.sparkSession
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
-    rows = sizes.where(F.col("_size") > min_rows).orderBy(F.desc("_size")).limit(max_groups).collect()
-    key_type = df.schema[group].dataType
-    schema = T.StructType([T.StructField(group, key_type), T.StructField("_size", T.LongType())])
-    return spark.createDataFrame([(r[0], int(r[1])) for r in rows], schema)
+    return written(sizes.where(F.col("_size") > min_rows), "hot-groups")
+
+
+def _in_buckets(df: DataFrame, item: str, own: str, other: str) -> DataFrame:
+    """``df`` with each row's bucket as ``own``, once for every bucket it has to meet, ``other``."""
+    return df.withColumns(
+        {
+            own: F.pmod(F.xxhash64(F.col(item)), F.col("_buckets").cast("long")).cast("int"),
+            other: F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)),
+        }
+    )
 
 
 def pairs_within(
-    df: DataFrame,
-    group: str,
-    item: str,
-    extra: Sequence[str] = (),
-    rows_per_bucket: int = 2000,
-    max_hot_groups: int = 10000,
+    df: DataFrame, group: str, item: str, extra: Sequence[str] = (), rows_per_bucket: int = 2000
 ) -> DataFrame:
     """Every pair of rows of one group with ``left.item < right.item``.
 
@@ -48,23 +49,12 @@ def pairs_within(
     """
     cols = [item, *extra]
     base = df.select(group, *cols)
-    hot = hot_groups(base, group, rows_per_bucket, max_hot_groups)
-    tagged = base.join(F.broadcast(hot), group, "left").withColumn(
-        "_buckets",
-        F.coalesce(F.ceil(F.col("_size") / F.lit(rows_per_bucket)), F.lit(1)).cast("int"),
-    )
-    left = tagged.select(
-        group,
-        F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_b"),
-        *[F.col(c).alias(f"{c}_l") for c in cols],
-    )
-    right = tagged.select(
-        group,
-        F.pmod(F.xxhash64(F.col(item)), F.col("_buckets").cast("long")).cast("int").alias("_b"),
-        *[F.col(c).alias(f"{c}_r") for c in cols],
-    )
-    joined = left.join(right, [group, "_b"]).where(F.col(f"{item}_l") < F.col(f"{item}_r"))
-    return joined.drop("_b")
+    buckets = F.coalesce(F.ceil(F.col("_size") / F.lit(rows_per_bucket)), F.lit(1)).cast("int")
+    tagged = base.join(hot_groups(base, group, rows_per_bucket), group, "left").withColumn("_buckets", buckets)
+    left = _in_buckets(tagged, item, "_i", "_j").select(group, "_i", "_j", *[F.col(c).alias(f"{c}_l") for c in cols])
+    right = _in_buckets(tagged, item, "_j", "_i").select(group, "_i", "_j", *[F.col(c).alias(f"{c}_r") for c in cols])
+    joined = left.join(right, [group, "_i", "_j"]).where(F.col(f"{item}_l") < F.col(f"{item}_r"))
+    return joined.drop("_i", "_j")
 
 
 def cooccurrence_pairs(
@@ -108,7 +98,6 @@ def pairs_within_bands(
     reach: int,
     extra: Sequence[str] = (),
     rows_per_bucket: int = 2000,
-    max_hot_groups: int = 10000,
 ) -> DataFrame:
     """Like :func:`pairs_within`, but only pairs whose integer ``band`` values
     differ by at most ``reach``.
@@ -126,30 +115,20 @@ def pairs_within_bands(
     cols = [item, *extra]
     base = df.select(group, F.col(band).alias("_band"), *cols)
     cell = F.struct(F.col(group).alias("g"), F.col("_band").alias("b"))
-    hot = hot_groups(base.select(cell.alias("_cell")), "_cell", rows_per_bucket, max_hot_groups)
+    hot = hot_groups(base.select(cell.alias("_cell")), "_cell", rows_per_bucket)
     buckets = F.coalesce(F.ceil(F.col("_size") / F.lit(rows_per_bucket)), F.lit(1)).cast("int")
-    left = (
-        base.select(cell.alias("_cell"), *cols)
-        .join(F.broadcast(hot), "_cell", "left")
-        .select(
-            "_cell",
-            F.explode(F.sequence(F.lit(0), buckets - 1)).alias("_b"),
-            *[F.col(c).alias(f"{c}_hi") for c in cols],
-        )
-    )
+    left = base.select(cell.alias("_cell"), *cols).join(hot, "_cell", "left").withColumn("_buckets", buckets)
+    left = _in_buckets(left, item, "_i", "_j").select("_cell", "_i", "_j", *[F.col(c).alias(f"{c}_hi") for c in cols])
     up = F.explode(F.sequence(F.col("_band"), F.col("_band") + F.lit(reach)))
     right = (
         base.select(group, F.col("_band").alias("_own"), up.alias("_band"), *cols)
         .select(cell.alias("_cell"), (F.col("_band") == F.col("_own")).alias("_same"), *cols)
-        .join(F.broadcast(hot), "_cell", "left")
-        .select(
-            "_cell",
-            "_same",
-            F.pmod(F.xxhash64(F.col(item)), buckets.cast("long")).cast("int").alias("_b"),
-            *[F.col(c).alias(f"{c}_lo") for c in cols],
-        )
+        .join(hot, "_cell", "left")
+        .withColumn("_buckets", buckets)
     )
-    joined = left.join(right, ["_cell", "_b"]).where(
+    right = _in_buckets(right, item, "_j", "_i")
+    right = right.select("_cell", "_same", "_i", "_j", *[F.col(c).alias(f"{c}_lo") for c in cols])
+    joined = left.join(right, ["_cell", "_i", "_j"]).where(
         ~F.col("_same") | (F.col(f"{item}_hi") < F.col(f"{item}_lo"))
     )
     first = F.col(f"{item}_hi") < F.col(f"{item}_lo")

@@ -5,22 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.pairs import hot_groups
+from marquee.sources.workspace import written
 
 
-def with_group_size(
-    df: DataFrame, key: str, name: str = "size", hot_rows: int = 100000, max_hot: int = 10000
-) -> DataFrame:
+def with_group_size(df: DataFrame, key: str, name: str = "size") -> DataFrame:
     """``df`` with the number of rows of its ``key`` attached as ``name``.
 
-    Sizes are partial aggregates.  Attaching them back is a join on ``key``,
-    whose hottest keys would all meet in one task, so keys above
-    ``hot_rows`` rows (at most ``max_hot`` of them, a bounded set) get their
-    size from a broadcast table, and only the rest go through the shuffled
-    join.
+    The sizes are written first.  Joined as an aggregate on the same key they would keep
+    Spark from splitting the rows of the busiest keys among tasks.
     """
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    hot = hot_groups(df.select(key), key, hot_rows, max_hot).withColumnRenamed("_size", name)
-    hot_part = df.join(F.broadcast(hot), key)
-    cold_part = df.join(F.broadcast(hot.select(key)), key, "left_anti").join(sizes, key)
-    return hot_part.unionByName(cold_part)
+    return df.join(written(df.groupBy(key).agg(F.count(F.lit(1)).alias(name)), "group-sizes"), key)

@@ -24,6 +24,12 @@ def _links(seed=3, hubs=40, nodes=60, hot=25):
     return sorted(links)
 
 
+def test_pairs_within_splits_every_large_group(spark):
+    df = spark.range(2100).selectExpr("id % 300 AS g", "id AS i")
+    got = pairs_within(df, "g", "i", rows_per_bucket=2).select("i_l", "i_r").collect()
+    assert len(got) == len(set(got)) == 300 * 7 * 6 // 2
+
+
 def test_pairs_within_splits_hot_groups_without_losing_pairs(spark):
     links = _links()
     df = spark.createDataFrame(links, "hub string, node string")
@@ -104,7 +110,7 @@ def test_first_per_group_orders_nulls_last_and_breaks_ties(spark):
 def test_group_size_uses_broadcast_for_hot_keys(spark):
     rows = [("hot", i) for i in range(50)] + [("cold", 1), ("cold", 2), (None, 3)]
     df = spark.createDataFrame(rows, "k string, i int")
-    out = {(r[0], r[2]) for r in rows_of(with_group_size(df, "k", hot_rows=10))}
+    out = {(r[0], r[2]) for r in rows_of(with_group_size(df, "k"))}
     assert out == {("hot", 50), ("cold", 2)}
 
 
