@@ -13,6 +13,7 @@ from marquee.functions.numeric import exact_mean, tenths
 from marquee.operators.pairs import pairs_within, pairs_within_bands, size_band
 from marquee.operators.top import asc, desc, first_per_group
 from marquee.plans.views import performer_credits
+from marquee.sources.workspace import written
 
 
 def person_career_span(source: Catalog | SparkSession, path: str | None = None) -> DataFrame:
@@ -84,11 +85,11 @@ def season_episode_gaps(source: Catalog | SparkSession, path: str | None = None)
     eps = cat.episode.where(
         F.col("parentTconst").isNotNull() & F.col("seasonNumber").isNotNull() & F.col("episodeNumber").isNotNull()
     )
-    per_number = eps.groupBy("parentTconst", "seasonNumber", "episodeNumber").agg(F.count(F.lit(1)).alias("_c"))
-    stats = per_number.groupBy("parentTconst", "seasonNumber").agg(F.max("episodeNumber").alias("max_episode"))
-    counted = per_number.join(stats, ["parentTconst", "seasonNumber"]).groupBy(
-        "parentTconst", "seasonNumber", "max_episode"
-    ).agg(F.count(F.when(F.col("episodeNumber") >= 1, 1)).alias("numbered"))
+    numbers = eps.select("parentTconst", "seasonNumber", "episodeNumber").distinct()
+    counted = numbers.groupBy("parentTconst", "seasonNumber").agg(
+        F.max("episodeNumber").alias("max_episode"),
+        F.count(F.when(F.col("episodeNumber") >= 1, 1)).alias("numbered"),
+    )
     return counted.select(
         "parentTconst",
         "seasonNumber",
@@ -206,7 +207,8 @@ def director_actor_pairs(
     ``min_titles`` titles: director listed in crew, performer credited.
 
     People on fewer than ``min_titles`` titles in their role cannot qualify
-    and are dropped before the join.
+    and are dropped before the join.  The ids to keep are written first, so that
+    Spark can split the busiest person's rows among tasks.
     """
     cat = as_catalog(source, path)
     directors = cat.crew.select("tconst", F.explode(elements("directors")).alias("director")).distinct()
@@ -214,7 +216,7 @@ def director_actor_pairs(
 
     def frequent(df: DataFrame, who: str) -> DataFrame:
         keep = df.groupBy(who).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_titles).select(who)
-        return df.join(keep, who, "left_semi")
+        return df.join(written(keep, f"frequent-{who}s"), who, "left_semi")
 
     return (
         frequent(directors, "director")
@@ -252,7 +254,8 @@ def similar_performers(
     cat = as_catalog(source, path)
     credits = performer_credits(cat).select("tconst", "nconst").distinct()
     sizes = credits.groupBy("nconst").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_shared)
-    sized = credits.join(sizes, "nconst")
+    # Written first: beside an aggregate on the same key, Spark can't split the busiest performer.
+    sized = credits.join(written(sizes, "title-counts"), "nconst")
     if 0 < min_jaccard <= 1:
         reach = math.ceil(math.log2(1 / min_jaccard))
         banded = sized.withColumn("_band", size_band("size"))

@@ -14,7 +14,7 @@ from marquee.catalog import MISSING, Catalog, as_catalog
 from marquee.functions.lists import elements
 from marquee.functions.text import text_key
 from marquee.plans.views import CREDIT_CATEGORIES
-from marquee.sources.workspace import work_dir
+from marquee.sources.workspace import work_dir, written
 
 
 def _repeated_key_rows(df: DataFrame, key: str) -> DataFrame:
@@ -116,14 +116,16 @@ def split_credits(cat: Catalog) -> tuple[DataFrame, DataFrame]:
     """
     cols = list(QUARANTINE_COLUMNS)
     titles = cat.title_basics.select("tconst").distinct().withColumn("_has_title", F.lit(True))
-    people = cat.name_basics.select("nconst").distinct().withColumn("_has_person", F.lit(True))
+    # Written, so that the join can split the credits of the busiest person.
+    people = written(cat.name_basics.select("nconst").distinct(), "person-ids").withColumn("_has_person", F.lit(True))
     flagged = cat.principals.join(titles, "tconst", "left").join(people, "nconst", "left")
     reason = (
         F.when(F.col("_has_title").isNull(), F.lit("title_missing"))
         .when(F.col("_has_person").isNull(), F.lit("person_missing"))
         .when(~F.col("category").isin(*CREDIT_CATEGORIES), F.lit("category_unknown"))
     )
-    flagged = flagged.select(*cols, reason.alias("reason"))
+    # Written once, so that the clean and the quarantined rows don't each repeat the joins.
+    flagged = written(flagged.select(*cols, reason.alias("reason")), "flagged-credits")
     broken = flagged.where(F.col("reason").isNotNull())
     copies = flagged.where(F.col("reason").isNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     clean = copies.select(*cols)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.catalog import MISSING, Catalog, as_catalog
@@ -291,26 +291,36 @@ def title_sample_by_type(
 
     A row's draw is a hash of the seed, its file name and its row index in
     that file, so the sample depends only on the input files and the seed,
-    never on how Spark splits the files into tasks.  Tables not read from
-    files fall back to Spark's own per-partition sampler.
+    never on how Spark splits the files into tasks.  In tables not read from
+    files, the row's content and its number among identical rows take the
+    place of file and index.
     """
     cat = as_catalog(source, path)
     tb = cat.title_basics
+
+    def drawn(*place: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(1 << 53)) / F.lit(float(1 << 53)) < F.lit(fraction)
+
     try:
         tb.select("_metadata.file_name", "_metadata.row_index").schema
     except AnalysisException:
-        return tb.sample(withReplacement=False, fraction=fraction, seed=seed)
-    scale = float(1 << 53)
-    position = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-    draw = F.pmod(position, F.lit(1 << 53)) / F.lit(scale)
-    return tb.where(draw < F.lit(fraction))
+        copies = tb.groupBy(*tb.columns).agg(F.count(F.lit(1)).alias("_n"))
+        rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+        # A hash skips NULLs, so each column also says whether it has a value.
+        content = [c for name in tb.columns for c in (F.col(name).isNull(), F.col(name))]
+        return rows.where(drawn(*content, F.col("_copy"))).select(*tb.columns)
+    return tb.where(drawn(F.col("_metadata.file_name"), F.col("_metadata.row_index")))
 
 
 def credits_enriched(
     source: Catalog | SparkSession, path: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Wide credit table: each distinct credit with its title, rating and person
-    (NULL where missing), written partitioned by title type and read back."""
+    (NULL where missing), written partitioned by title type and read back.
+
+    The folders carry a copy of the type: a folder name can't tell an empty text from
+    NULL or the text "7" from a number, so the column itself stays in the files.
+    """
     cat = as_catalog(source, path)
     credits = cat.principals.distinct().select("tconst", "ordering", "nconst", "category")
     titles = cat.title_basics.distinct().select("tconst", "titleType", "primaryTitle", "startYear")
@@ -326,7 +336,7 @@ def credits_enriched(
         )
     )
     target = out_dir or work_dir(cat.spark, "credits_enriched")
-    wide.write.mode("overwrite").partitionBy("titleType").parquet(target)
+    wide.withColumn("type_folder", F.col("titleType")).write.mode("overwrite").partitionBy("type_folder").parquet(target)
     return cat.spark.read.parquet(target).select(*wide.columns)
 
 

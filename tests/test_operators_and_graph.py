@@ -368,13 +368,18 @@ def test_sample_does_not_depend_on_how_files_are_split(spark, data_dir):
     assert split == whole
 
 
-def test_sample_falls_back_for_tables_built_in_memory(spark):
+def test_sample_of_a_table_built_in_memory_ignores_partitions(spark):
     from marquee.plans import stats
 
     rows = [(f"tt{i:07d}", "movie", "T", "T", 0, 2000, None, 90.0, "Drama") for i in range(2000)]
     cat = make_catalog(spark, title_basics=rows)
-    kept = stats.title_sample_by_type(cat, fraction=0.5).count()
-    assert abs(kept - 1000) <= 4 * 1000**0.5 + 1
+    kept = sorted(map(str, rows_of(stats.title_sample_by_type(cat, fraction=0.5))))
+    assert abs(len(kept) - 1000) <= 4 * 1000**0.5 + 1
+    again = make_catalog(spark, title_basics=rows[::-1])
+    assert sorted(map(str, rows_of(stats.title_sample_by_type(again, fraction=0.5)))) == kept
+    # Identical rows are drawn one by one.
+    same = make_catalog(spark, title_basics=rows[:1] * 2000)
+    assert abs(stats.title_sample_by_type(same, fraction=0.5).count() - 1000) <= 4 * 1000**0.5 + 1
 
 
 def test_regression_recovers_known_coefficients(spark):

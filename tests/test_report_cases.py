@@ -7,7 +7,7 @@ as a value, NULL ordering, exact half-up rounding, namesakes.
 
 import pytest
 
-from marquee.plans import directors, genres, people, series, titles
+from marquee.plans import careers, directors, genres, people, quality, series, stats, titles
 from tests.conftest import make_catalog, rows_of
 
 N = "\\N"
@@ -270,3 +270,34 @@ def test_reports_do_not_depend_on_partitioning(spark, data_dir, parts):
     shuffled = Catalog.from_frames(spark, {n: base[n].repartition(parts) for n in base.names()})
     for report in (directors.last_film_of_each_director, people.best_movie_in_actor_career, genres.top_genres_over_time):
         assert sorted(map(str, rows_of(report(base)))) == sorted(map(str, rows_of(report(shuffled))))
+
+
+def test_wide_credits_keep_title_types_as_stored(spark):
+    cat = make_catalog(
+        spark,
+        title_basics=[tb("tt1", "7"), tb("tt2", ""), tb("tt3", None), tb("tt4", N)],
+        principals=[credit(f"tt{i}", "nm1") for i in range(1, 6)],
+        ratings=[("tt1", 5.0, 1)],
+        name_basics=[person("nm1", "One")],
+    )
+    found = {r["tconst"]: r["titleType"] for r in stats.credits_enriched(cat).collect()}
+    assert found == {"tt1": "7", "tt2": "", "tt3": None, "tt4": N, "tt5": None}
+
+
+def test_quarantined_credits_by_first_broken_rule(spark):
+    twice = credit("tt1", "nm1", ordering=2)
+    cat = make_catalog(
+        spark,
+        title_basics=[tb("tt1")],
+        name_basics=[person("nm1", "One")],
+        principals=[credit("tt1", "nm1"), twice, twice, twice, credit("tt9", "nm9"), credit("tt1", "nm9"), credit("tt1", "nm1", "juggler")],
+    )
+    clean, broken = quality.split_credits(cat)
+    assert sorted(r["ordering"] for r in clean.collect()) == [1, 2]
+    assert sorted(r["reason"] for r in broken.collect()) == ["category_unknown", "person_missing", "repeat", "repeat", "title_missing"]
+
+
+def test_episode_gaps_count_numbers_once_and_from_one(spark):
+    numbers = [("s1", 1, 0), ("s1", 1, 1), ("s1", 1, 1), ("s1", 1, 4), ("s1", 2, 1), ("s1", 2, 2), ("s2", None, 9)]
+    rows = [(f"tt{i}", parent, season, number) for i, (parent, season, number) in enumerate(numbers)]
+    assert rows_of(careers.season_episode_gaps(make_catalog(spark, episode=rows))) == [("s1", 1, 4, 2, 2)]
