@@ -75,7 +75,8 @@ def cooccurrence_pairs(
         frequent = links.groupBy(item).agg(F.count(F.lit(1)).alias("_baskets")).where(
             F.col("_baskets") >= min_count
         )
-        links = links.join(frequent.select(item), item, "left_semi")
+        # Written, so that the join can split the busiest items.
+        links = links.join(written(frequent.select(item), "frequent-items"), item, "left_semi")
     pairs = pairs_within(links, basket, item)
     first, second, count = names
     return (

@@ -18,15 +18,11 @@ from marquee.sources.workspace import work_dir
 CHANGE_ORDER = (desc("changedAt"), desc("changeId"))
 
 
-def distinct_changes(cat: Catalog) -> DataFrame:
-    """One row per change id (redelivered copies are identical)."""
-    return cat.rating_changes.dropDuplicates(["changeId"])
-
-
 def latest_changes(cat: Catalog) -> DataFrame:
-    """Per title, its newest change, taken whole (NULL values included)."""
+    """Per title, its newest change, taken whole (NULL values included).  Redelivered
+    copies are identical, so it doesn't matter which one is taken."""
     return first_per_group(
-        distinct_changes(cat), ["tconst"], list(CHANGE_ORDER), ["averageRating", "numVotes", "changedAt", "changeId"]
+        cat.rating_changes, ["tconst"], list(CHANGE_ORDER), ["averageRating", "numVotes", "changedAt", "changeId"]
     )
 
 

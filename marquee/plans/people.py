@@ -16,6 +16,7 @@ from marquee.functions.numeric import half_up_mean, tenths
 from marquee.operators.pairs import pairs_within
 from marquee.operators.top import asc, desc, first_per_group
 from marquee.plans.views import PERFORMER_CATEGORIES, performer_credits, person_row
+from marquee.sources.workspace import written
 
 
 def actors_who_are_younger_thirty(
@@ -316,20 +317,18 @@ def actor_collaborations(
     namesakes merge and a name can pair with itself.  A non-NULL name on
     fewer than ``min_titles`` titles cannot reach the threshold and is
     dropped before pairing; large casts are spread over buckets.
+
+    The named credits are written once and everything else reads them.  Repeats go
+    before each join, not after it, so that Spark can split the busiest people.
     """
     cat = as_catalog(source, path)
-    credits = (
-        cat.principals.where(F.col("category") == "actor")
-        .select("tconst", "nconst")
-        .join(cat.name_basics.select("nconst", "primaryName"), "nconst")
-        .distinct()
-    )
+    acted = cat.principals.where(F.col("category") == "actor").select("tconst", "nconst").distinct()
+    credits = written(acted.join(cat.name_basics.select("nconst", "primaryName").distinct(), "nconst"), "named-credits")
     # Rows per name bound its distinct titles from above, so this keeps every
     # name that can qualify; the exact count is taken on the pairs.
     busy = credits.groupBy("primaryName").agg(F.count(F.lit(1)).alias("_titles"))
-    credits = credits.join(
-        busy.where(F.col("_titles") >= min_titles).select("primaryName"), "primaryName", "left_semi"
-    ).unionByName(credits.where(F.col("primaryName").isNull()))
+    busy = written(busy.where(F.col("_titles") >= min_titles).select("primaryName"), "busy-names")
+    credits = credits.join(busy, "primaryName", "left_semi").unionByName(credits.where(F.col("primaryName").isNull()))
     pairs = pairs_within(credits, "tconst", "nconst", ["primaryName"])
     keyed = pairs.select(
         F.least("primaryName_l", "primaryName_r").alias("Actor1"),
