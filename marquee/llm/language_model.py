@@ -6,9 +6,9 @@ these in turn until one is missing and so learns the count to within a factor of
 from about ``EVENT_BITS`` bits for each entry and without storing any n-gram.
 
 The filter is built in slices by the hash of the n-gram, each by one task, and grows
-with the corpus up to ``FILTER_BYTES``.  A corpus too large for that is still counted
-and scored as a whole; the filter's rate of false entries then rises above one in a
-hundred.
+with the corpus, so that about one in a hundred of its answers is false at any size.
+No task ever holds it whole: the n-grams of a few texts at a time are sent to their
+slices, and their levels come back to the texts.
 
 Exact word counts back a second, plain unigram score.  Every task gets the most
 frequent words (``COMMON_WORDS`` at most); the few others are looked up with a join.
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,6 @@ from marquee.llm.words import _FACTORS, Words, in_batches, mix
 
 EVENT_BITS = 10
 PROBES = 5
-FILTER_BYTES = 256 << 20
 SLICE_TEXT = 20_000_000
 COMMON_WORDS = 1_000_000
 FLUSH = 3_000_000
@@ -108,10 +108,9 @@ def ngram_counts(docs: DataFrame, slices: int) -> DataFrame:
     return docs.select("text").mapInArrow(count, "order int, slice int, hashes binary, counts binary")
 
 
-def filter_slices(counts: DataFrame, slices: int) -> DataFrame:
+def filter_slices(counts: DataFrame) -> DataFrame:
     """One row for each order and slice: its Bloom filter, and for words also their
     hashes and exact counts."""
-    most = max(8, FILTER_BYTES * 8 // (2 * slices))
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
         order = key[0].as_py()
@@ -119,7 +118,7 @@ def filter_slices(counts: DataFrame, slices: int) -> DataFrame:
         counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["counts"]]).astype(np.int64)
         hashes, counts = summed(hashes, counts)
         levels = np.frexp(counts.astype(float))[1]
-        bits = -(-min(most, max(64, int(levels.sum()) * EVENT_BITS)) // 8) * 8
+        bits = -(-max(64, int(levels.sum()) * EVENT_BITS) // 8) * 8
         field = np.zeros(bits, bool)
         for level in range(1, int(levels.max()) + 1):
             reached = hashes[levels >= level]
@@ -140,32 +139,75 @@ def filter_slices(counts: DataFrame, slices: int) -> DataFrame:
     return counts.groupBy("order", "slice").applyInArrow(build, kind)
 
 
-class CountFilter:
-    """The whole filter of one order, as read by the scoring tasks."""
-
-    def __init__(self, parts: dict[int, bytes], slices: int) -> None:
-        self.slices = slices
-        sizes = np.array([len(parts.get(k, b"")) for k in range(slices)], np.uint64)
-        self.bits = np.maximum(sizes * np.uint64(8), np.uint64(1))
-        self.offsets = np.cumsum(sizes * np.uint64(8)) - sizes * np.uint64(8)
-        self.empty = sizes == 0
-        self.field = np.frombuffer(b"".join(parts.get(k, b"") for k in range(slices)) + b"\0", np.uint8)
-
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Approximate counts: the middle of the range that each one's level stands for."""
-        levels = np.zeros(len(hashes), np.int64)
-        part = slice_of(hashes, self.slices)
-        live = np.flatnonzero(~self.empty[part])
-        level = 1
-        while len(live):
-            for probe in range(PROBES):
-                at = part[live]
-                bit = self.offsets[at] + probe_bits(hashes[live], level, probe, self.bits[at])
-                held = (self.field[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8)) & 1
-                live = live[held > 0]
-            levels[live] = level
-            level += 1
-        return np.where(levels > 1, 0.75 * 2.0**levels - 0.5, levels)
+def middles(levels: np.ndarray) -> np.ndarray:
+    """Approximate counts: the middle of the range that each level stands for."""
+    return np.where(levels > 1, 0.75 * 2.0**levels - 0.5, levels)
+
+
+def levels_in(bits: bytes, hashes: np.ndarray) -> np.ndarray:
+    """The level of each n-gram in a slice of the filter; 0 for those it doesn't have."""
+    levels = np.zeros(len(hashes), np.uint8)
+    field, size = np.frombuffer(bits, np.uint8), np.uint64(len(bits) * 8)
+    live, level = np.arange(len(hashes) if len(bits) else 0), 1
+    while len(live):
+        for probe in range(PROBES):
+            bit = probe_bits(hashes[live], level, probe, size)
+            held = (field[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8)) & 1
+            live = live[held > 0]
+        levels[live] = level
+        level += 1
+    return levels
+
+
+def in_bundles(texts: DataFrame) -> DataFrame:
+    """The texts with the number of their bundle, a few megabytes, and their place in it."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for a, b in in_batches(batch.column(1).cast(pa.binary()).to_pylist()):
+                columns = [pa.array([number] * (b - a), pa.int64()), pa.array(range(b - a), pa.int32())]
+                yield pa.record_batch([*columns, *batch.slice(a, b - a).columns], ["bundle", "nth", "doc_id", "text"])
+                number += 1
+
+    return stored(texts.mapInArrow(bundle, "bundle long, nth int, doc_id long, text string"), "text-bundles")
+
+
+def ngram_levels(bundles: DataFrame, model: DataFrame, slices: int) -> DataFrame:
+    """Levels of the distinct n-grams of each bundle, one byte each, by order and slice.
+
+    A bundle that is read in parts has them for each part, which begins at ``nth``.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers, texts = batch.column(0).to_numpy(), batch.column(2).cast(pa.binary()).to_pylist()
+            edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                if a == b:
+                    continue
+                tokens, sizes = with_ends(Words(texts[a:b]))
+                for order, found in ((1, tokens), (2, pairs(tokens, sizes))):
+                    hashes = np.unique(found)
+                    cuts = np.searchsorted(slice_of(hashes, slices), np.arange(slices + 1))
+                    asked = np.flatnonzero(np.diff(cuts))
+                    same = [np.full(len(asked), v.as_py()) for v in (batch.column(0)[a], batch.column(1)[a])]
+                    parts = [hashes[cuts[k] : cuts[k + 1]].tobytes() for k in asked]
+                    columns = [*same, np.full(len(asked), order), asked, parts]
+                    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+                    arrays = [pa.array(v, t) for v, t in zip(columns, kinds, strict=True)]
+                    yield pa.record_batch(arrays, ["bundle", "nth", "order", "slice", "hashes"])
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        bits = held["bits"][0].as_py() if len(held) else b""
+        levels = [levels_in(bits, np.frombuffer(h.as_py(), np.uint64)).tobytes() for h in asked["hashes"]]
+        return asked.drop_columns("hashes").append_column("levels", pa.array(levels, pa.binary()))
+
+    kind = "bundle long, nth int, order int, slice int, "
+    asked = bundles.select("bundle", "nth", "text").mapInArrow(ask, kind + "hashes binary")
+    held = model.select("order", "slice", "bits").groupBy("order", "slice")
+    found = asked.groupBy("order", "slice").cogroup(held).applyInArrow(answer, kind + "levels binary")
+    return stored(found, "ngram-levels")
 
 
 def score_texts(
@@ -185,7 +227,7 @@ def score_texts(
     chosen = texts if training is None else texts.where(training)
     total = chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // SLICE_TEXT)
-    model = stored(filter_slices(ngram_counts(chosen, slices), slices), "count-filter")
+    model = stored(filter_slices(ngram_counts(chosen, slices)), "count-filter")
 
     words = model.where("order = 1").select(F.explode(F.arrays_zip("words", "counts")).alias("w"))
     words = words.select(F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
@@ -197,52 +239,62 @@ def score_texts(
     while least > 0 and by_size.get(least - 1, 0) <= room:
         least -= 1
         room -= by_size.get(least, 0)
-    common = words.where(F.col("n") >= 2**least if least < 63 else F.lit(False)).toPandas()
-    common = common.sort_values("word")
-    parts: dict[int, dict[int, bytes]] = {1: {}, 2: {}}
-    for order, k, bits in model.select("order", "slice", "bits").toLocalIterator():
-        parts[order][k] = bytes(bits)
-    shared = spark.sparkContext.broadcast((common["word"].to_numpy(), common["n"].to_numpy(), parts))
-    del parts, common
+    common = words.where(F.col("n") >= 2**least if least < 63 else F.lit(False)).toArrow()
+    common = common.sort_by("word")
+    shared = spark.sparkContext.broadcast((common["word"].to_numpy(), common["n"].to_numpy()))
     everything = n_train + 0.5 * (vocabulary + 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_counts, bits = shared.value
-        singles, doubles = CountFilter(bits[1], slices), CountFilter(bits[2], slices)
-        names = [c.split()[0] for c in SCORES.split(", ")]
-        for batch in batches:
-            texts = [t.as_py() for t in batch.column(1).cast(pa.binary())]
-            for a, b in in_batches(texts):
-                tokens, sizes = with_ends(Words(texts[a:b]))
-                first = np.cumsum(sizes) - sizes
-                distinct, at = np.unique(tokens, return_inverse=True)
-                place = np.searchsorted(known, distinct.view(np.int64))
-                place[place == len(known)] = 0
-                here = known[place] == distinct.view(np.int64) if len(known) else np.zeros(len(distinct), bool)
-                exact = np.where(here, known_counts[place], 0) if len(known) else np.zeros(len(distinct))
-                base = np.where(here, np.log10((exact + 0.5) / everything), 0.0)[at]
-                rough = singles.counts(distinct)
-                alone = ((rough + 0.5) / everything)[at]
-                before = np.append(rough[at][-1:] * 0, rough[at][:-1])
-                before[first] = singles.counts(np.array([END]))[0]
-                together = np.minimum(doubles.counts(pairs(tokens, sizes)), before)
-                share = np.divide(together, before, out=np.zeros(len(tokens)), where=before > 0)
-                # After a word that training never saw, the word's own frequency is all there is.
-                weight = np.where(before > 0, BIGRAM_SHARE, 0.0)
-                chance = np.log10(weight * share + (1 - weight) * alone)
-                rare = ~here[at]
-                ends = np.append(0, np.cumsum(np.add.reduceat(rare.astype(np.int32), first)))
-                columns = [
-                    batch.column(0).slice(a, b - a),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(np.add.reduceat((~rare).astype(np.int64), first)),
-                    pa.array(np.add.reduceat(base, first)),
-                    pa.array(np.add.reduceat(chance, first)),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[rare].view(np.int64))),
-                ]
-                yield pa.record_batch(columns, names)
-
-    scored = stored(texts.mapInArrow(score, SCORES).withColumn("_row", F.monotonically_increasing_id()), "scores")
+    names = [c.split()[0] for c in SCORES.split(", ")]
+
+    def score(ids: pa.Array, texts: list[bytes], levels: np.ndarray) -> pa.RecordBatch:
+        known, known_counts = shared.value
+        tokens, sizes = with_ends(Words(texts))
+        first = np.cumsum(sizes) - sizes
+        distinct, at = np.unique(tokens, return_inverse=True)
+        place = np.searchsorted(known, distinct.view(np.int64))
+        place[place == len(known)] = 0
+        here = known[place] == distinct.view(np.int64) if len(known) else np.zeros(len(distinct), bool)
+        exact = np.where(here, known_counts[place], 0) if len(known) else np.zeros(len(distinct))
+        base = np.where(here, np.log10((exact + 0.5) / everything), 0.0)[at]
+        rough = middles(levels[: len(distinct)])
+        alone = ((rough + 0.5) / everything)[at]
+        before = np.append(0.0, rough[at][:-1])
+        before[first] = rough[np.searchsorted(distinct, END)]
+        _, pair_at = np.unique(pairs(tokens, sizes), return_inverse=True)
+        together = np.minimum(middles(levels[len(distinct) :])[pair_at], before)
+        share = np.divide(together, before, out=np.zeros(len(tokens)), where=before > 0)
+        # After a word that training never saw, the word's own frequency is all there is.
+        weight = np.where(before > 0, BIGRAM_SHARE, 0.0)
+        chance = np.log10(weight * share + (1 - weight) * alone)
+        rare = ~here[at]
+        ends = np.append(0, np.cumsum(np.add.reduceat(rare.astype(np.int32), first)))
+        columns = [
+            ids,
+            pa.array(sizes, pa.int64()),
+            pa.array(np.add.reduceat((~rare).astype(np.int64), first)),
+            pa.array(np.add.reduceat(base, first)),
+            pa.array(np.add.reduceat(chance, first)),
+            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[rare].view(np.int64))),
+        ]
+        return pa.record_batch(columns, names)
+
+    def score_bundle(bundle: pa.Table, found: pa.Table) -> pa.Table:
+        bundle = bundle.sort_by("nth").combine_chunks()
+        ids, texts = bundle["doc_id"].combine_chunks(), bundle["text"].cast(pa.binary()).to_pylist()
+        # In this order the levels stand like the distinct n-grams, ascending by hash.
+        found = found.sort_by([("nth", "ascending"), ("order", "ascending"), ("slice", "ascending")])
+        begins, levels = found["nth"].to_numpy(), found["levels"].to_pylist()
+        edges = [0, *(np.flatnonzero(np.diff(begins)) + 1).tolist(), len(begins)]
+        done = []
+        for i, j in zip(edges[:-1], edges[1:], strict=True):
+            a, b = begins[i], begins[j] if j < len(begins) else len(texts)
+            done.append(score(ids.slice(a, b - a), texts[a:b], np.frombuffer(b"".join(levels[i:j]), np.uint8)))
+        return pa.Table.from_batches(done)
+
+    bundles = in_bundles(texts)
+    found = ngram_levels(bundles, model, slices).groupBy("bundle")
+    rough_scores = bundles.groupBy("bundle").cogroup(found).applyInArrow(score_bundle, SCORES)
+    scored = stored(rough_scores.withColumn("_row", F.monotonically_increasing_id()), "scores")
     looked_up = scored.select("_row", F.explode("rare").alias("word")).join(words, "word", "left")
     count = F.coalesce("n", F.lit(0))
     rest = looked_up.groupBy("_row").agg(
