@@ -1,15 +1,11 @@
-"""Passages that repeat within and across documents, by hashing paragraphs.
-
-Copied passages often start in the middle of a line, so a *paragraph* here is not what
-lies between line breaks but what lies between cut points that the words themselves
-choose: a word is one when its hash is the least among some ``REACH`` words in a row.
-The same passage is cut alike wherever it stands, a paragraph has ``REACH`` words at
-most, and all but the outer ``REACH`` words at each end of a repeated passage are
-whole paragraphs.
-
-Every paragraph's digest goes through one grouping over the corpus.  Its first
-occurrence, by document id and then place, stays.  Runs of ``LEAST_WORDS`` repeated
-words or more are reported with their places in the original text.
+"""Passages that repeat within and across documents, to the word.
+
+A passage repeats when ``LEAST_WORDS`` words in a row stand earlier in the corpus, by
+document id and then place; wherever it begins or ends, all such runs together cover it
+exactly.  Comparing every run would send several times the corpus through a shuffle.  So
+each run is first known by its *anchor*, the least hash among its shorter runs of
+``ANCHOR_WORDS`` words.  Equal runs have equal anchors, neighbouring runs mostly share
+theirs, and only runs whose anchor occurs twice are compared themselves.
 """
 
 from __future__ import annotations
@@ -22,71 +18,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import id_and_text, read_table, stored
-from marquee.llm.words import _FACTORS, Words, in_batches, mix
+from marquee.llm.words import Words, in_batches, mix, runs_of
 
-REACH = 16
 LEAST_WORDS = 16
-PARAGRAPHS = "doc_id long, nth int, start int, end int, words int, high long, low long"
-
-
-def cut_points(hashes: np.ndarray) -> np.ndarray:
-    """Which words end a paragraph: those with the least hash of any ``REACH`` in a row."""
-    n = len(hashes)
-    if n < REACH:
-        return np.zeros(n, bool)
-    least, width = hashes, 1
-    while width < REACH:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    # A word is chosen when the largest of the minima of the windows around it is its own.
-    none = np.zeros(REACH - 1, hashes.dtype)
-    most, width = np.concatenate([none, least, none]), 1
-    while width < REACH:
-        most = np.maximum(most[:-width], most[width:])
-        width *= 2
-    return most == hashes
-
-
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """Every paragraph of every text: its number, place (code points, end exclusive),
-    number of words and 128-bit digest."""
+ANCHOR_WORDS = 8
+RUNS = "doc_id long, nth int, start int, end int, high long, low long"
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [c.split()[0] for c in PARAGRAPHS.split(", ")]
+
+def anchors_of(hashes: np.ndarray) -> np.ndarray:
+    """The anchor of each run of ``LEAST_WORDS`` words, in order."""
+    short = runs_of(hashes, ANCHOR_WORDS)
+    width = LEAST_WORDS - ANCHOR_WORDS + 1
+    if len(short) < width:
+        return np.zeros(0, np.int64)
+    return np.lib.stride_tricks.sliding_window_view(short, width).min(axis=1).view(np.int64)
+
+
+def anchors(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``anchor``, once for each stretch of runs that share it."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t.as_py() for t in batch.column(1).cast(pa.binary())]
+            texts = batch.column(1).cast(pa.binary()).to_pylist()
             for a, b in in_batches(texts):
                 found = Words(texts[a:b])
-                if not len(found.hashes):
-                    continue
-                ends = np.zeros(len(found.hashes), bool)
-                for i, j in zip(found.first[:-1], found.first[1:], strict=True):
-                    if j > i:
-                        ends[i:j] = cut_points(found.hashes[i:j])
-                        ends[j - 1] = True
-                last = np.flatnonzero(ends)
-                first = np.append(0, last[:-1] + 1)
-                place = np.arange(len(ends)) - np.repeat(first, last - first + 1)
-                terms = found.hashes * _FACTORS[place]
-                high = mix(np.add.reduceat(terms, first))
-                low = mix(np.add.reduceat(mix(terms), first) + (last - first).astype(np.uint64))
-                doc = np.searchsorted(found.first, first, side="right") - 1
-                joined = np.frombuffer(b"\n".join(texts[a:b]) + b"\n", np.uint8)
-                points = np.append(0, np.cumsum((joined & 0xC0) != 0x80))
-                base = points[found.text_starts[doc]]
-                opens = np.searchsorted(doc, np.arange(b - a))
+                lists = [anchors_of(found.hashes[i:j]) for i, j in zip(found.first[:-1], found.first[1:], strict=True)]
+                lists = [x[np.append(True, x[1:] != x[:-1])[: len(x)]] for x in lists]
+                at = np.repeat(np.arange(a, b), [len(x) for x in lists])
+                yield pa.record_batch([batch.column(0).take(pa.array(at)), pa.array(np.concatenate(lists))], ["doc_id", "anchor"])
+
+    return docs.mapInArrow(find, "doc_id long, anchor long")
+
+
+def runs_at(docs: DataFrame) -> DataFrame:
+    """The runs of (doc_id, text, anchors) that have one of the anchors: number of the
+    first word, place (code points, end exclusive) and 128-bit digest."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [c.split()[0] for c in RUNS.split(", ")]
+        for batch in batches:
+            texts = batch.column(1).cast(pa.binary()).to_pylist()
+            for k, text in enumerate(texts):
+                found = Words([text])
+                nth = np.flatnonzero(np.isin(anchors_of(found.hashes), batch.column(2)[k].values.to_numpy()))
+                points = np.append(0, np.cumsum((np.frombuffer(text + b"\n", np.uint8) & 0xC0) != 0x80))
+                high, low = runs_of(found.hashes, LEAST_WORDS)[nth], runs_of(mix(found.hashes), LEAST_WORDS)[nth]
                 columns = [
-                    batch.column(0).take(pa.array(doc + a)),
-                    pa.array((np.arange(len(doc)) - opens[doc]).astype(np.int32)),
-                    pa.array((points[found.starts[first]] - base).astype(np.int32)),
-                    pa.array((points[found.ends[last]] - base).astype(np.int32)),
-                    pa.array((last - first + 1).astype(np.int32)),
+                    pa.array(np.full(len(nth), batch.column(0)[k].as_py()), pa.int64()),
+                    pa.array(nth, pa.int32()),
+                    pa.array(points[found.starts[nth]], pa.int32()),
+                    pa.array(points[found.ends[nth + LEAST_WORDS - 1]], pa.int32()),
                     pa.array(high.view(np.int64)),
                     pa.array(low.view(np.int64)),
                 ]
                 yield pa.record_batch(columns, names)
 
-    return docs.mapInArrow(cut, PARAGRAPHS)
+    return docs.mapInArrow(cut, RUNS)
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -97,43 +84,35 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     no row.  Of texts that repeat an id as well, the copies count as one document, so
     they are not repeats of each other.
     """
-    found = paragraphs(id_and_text(docs, id_col, text_col).where("doc_id IS NOT NULL"))
-    place = F.struct("doc_id", "start")
-    firsts = (
-        found.groupBy("high", "low")
-        .agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
-        .where("_first != _last")
-        .select("high", "low", "_first")
-    )
-    # Stored, so that the join can split a paragraph that very many documents share.
-    firsts = stored(firsts, "repeated-paragraphs")
-    later = found.join(firsts, ["high", "low"]).where(place > F.col("_first"))
-    parts = later.groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.struct("nth", "start", "end", "words"))).alias("parts")
-    )
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = id_and_text(docs, id_col, text_col).where("doc_id IS NOT NULL")
+    found = stored(anchors(texts), "anchors")
+    shared = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
+    wanted = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    runs = stored(runs_at(texts.join(wanted, "doc_id").select("doc_id", "text", "anchors")), "runs")
+
+    place = F.struct("doc_id", "nth")
+    firsts = runs.groupBy("high", "low").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+    # Stored, so that the join can split a run that very many documents share.
+    firsts = stored(firsts.where("_first != _last").select("high", "low", "_first"), "repeated-runs")
+    # A run that overlaps its own first occurrence would take words from it.
+    apart = (F.col("doc_id") != F.col("_first.doc_id")) | (F.col("nth") >= F.col("_first.nth") + LEAST_WORDS)
+    later = runs.join(firsts, ["high", "low"]).where(apart)
+    parts = later.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("nth", "start", "end"))).alias("parts"))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs_, spans, totals = [], [], []
-            for row in batch.to_pylist():
-                merged: list[list[int]] = []
-                before = -2
-                for p in row["parts"]:
-                    if p["nth"] == before + 1:
-                        merged[-1][1:] = [p["end"], merged[-1][2] + p["words"]]
-                    else:
-                        merged.append([p["start"], p["end"], p["words"]])
-                    before = p["nth"]
-                long = [m for m in merged if m[2] >= LEAST_WORDS]
-                if long:
-                    docs_.append(row["doc_id"])
-                    spans.append([{"start": s, "end": e} for s, e, _ in long])
-                    totals.append(sum(m[2] for m in long))
+            spans, totals = [], []
+            for parts in batch.column(1):
+                nth, start, end = (parts.values.field(k).to_numpy() for k in range(3))
+                opens = np.flatnonzero(np.append(True, nth[1:] > nth[:-1] + LEAST_WORDS))
+                closes = np.append(opens[1:], len(nth)) - 1
+                spans.append([{"start": s, "end": e} for s, e in zip(start[opens].tolist(), end[closes].tolist(), strict=True)])
+                totals.append(int((nth[closes] - nth[opens] + LEAST_WORDS).sum()))
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            columns = [pa.array(docs_, pa.int64()), pa.array(spans, kind), pa.array(totals, pa.int64())]
+            columns = [batch.column(0), pa.array(spans, kind), pa.array(totals, pa.int64())]
             yield pa.record_batch(columns, ["doc_id", "repeats", "repeated_words"])
 
-    return parts.mapInArrow(runs, "doc_id long, repeats array<struct<start:int,end:int>>, repeated_words long")
+    return parts.mapInArrow(merge, "doc_id long, repeats array<struct<start:int,end:int>>, repeated_words long")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
