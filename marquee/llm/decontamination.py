@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import ascii_lower, id_and_text, quoted, read_table, stored
+from marquee.llm.tables import ascii_lower, id_and_text, quoted, read_table, stored, with_own_id
 
 WINDOW = 10
 SHINGLE = 5
@@ -148,5 +148,7 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark passage."""
-    hit = find_contamination(docs, items).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    rows = with_own_id(docs)
+    found = find_contamination(rows, items, id_col="_own_id").where("n_hit > 0")
+    hit = found.select(F.col("doc_id").alias("_own_id")).distinct()
+    return rows.join(hit, "_own_id", "left_anti").select(docs.columns)

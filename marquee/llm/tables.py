@@ -26,6 +26,17 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
+def with_own_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_own_id``: ``doc_id``, or where that is NULL a number of the row's
+    own below all ids, so that a verdict finds its row."""
+    least, missing = docs.agg(F.least(F.min("doc_id"), F.lit(0)), F.count_if(F.col("doc_id").isNull())).first()
+    if not missing:
+        return docs.withColumn("_own_id", F.col("doc_id"))
+    made = F.lit(least - 1) - F.monotonically_increasing_id()
+    # Stored, so that a row has the same number in every job.
+    return stored(docs.withColumn("_own_id", F.coalesce("doc_id", made)), "own-ids")
+
+
 def stored(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     """``df`` written once as Parquet in the session's shared working folder
     and read back.  Later jobs reread the files instead of repeating the work,

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import id_and_text, quoted, read_table, stored
+from marquee.llm.tables import id_and_text, quoted, read_table, stored, with_own_id
 
 FEATURES = 1 << 17
 FOLDS = 3
@@ -132,5 +132,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the chain finds toxic."""
-    toxic = score_documents(docs, category_labels(labels)).where("toxic").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    rows = with_own_id(docs)
+    found = score_documents(rows, category_labels(labels), id_col="_own_id").where("toxic")
+    toxic = found.select(F.col("doc_id").alias("_own_id")).distinct()
+    return rows.join(toxic, "_own_id", "left_anti").select(docs.columns)
