@@ -40,7 +40,9 @@ class WordCachedTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        # The tokenizer finds its added tokens before it cuts a text into words.
+        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = re.compile("|".join([_UNUSUAL_SPACE.pattern, *added]))
         drops_space = self._tokenizer.normalizer is not None
         self._words = str.split if drops_space else _WORD_WITH_SPACE.findall
         self._max_words = max_words
@@ -50,7 +52,7 @@ class WordCachedTokenizer:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if _UNUSUAL_SPACE.search(text):
+        if self._whole.search(text):
             return self._ids(text)
         words = self._words(text)
         known = self._known
