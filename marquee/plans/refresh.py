@@ -37,12 +37,10 @@ owner of the store.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +50,7 @@ from marquee.functions.lists import elements
 from marquee.plans import directors, genres, people, series, titles
 from marquee.plans.feed import merged_ratings
 from marquee.plans.views import director_credits
+from marquee.sources.versions import commit, current_version, new_run, write_once
 from marquee.sources.workspace import work_dir
 
 RATING_COLUMNS = ("tconst", "averageRating", "numVotes")
@@ -315,43 +314,9 @@ def refresh_groups(
 
 # The store: versioned report folders and a manifest.
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.IntegerType()),
-        T.StructField("item", T.StringType()),
-        T.StructField("folder", T.StringType()),
-    ]
-)
-
 RATINGS_ITEM = "ratings"
 
 
-def current_version(spark: SparkSession, store: str) -> tuple[int, dict[str, str]] | None:
-    """The store's newest committed version and its folder per item, or
-    ``None`` for a store without a manifest yet."""
-    try:
-        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{store}/manifest")
-        latest = manifest.agg(F.max("version")).first()[0]
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
-    if latest is None:
-        return None
-    rows = manifest.where(F.col("version") == latest).select("item", "folder").collect()
-    return latest, {r["item"]: r["folder"] for r in rows}
-
-
-def _commit(spark: SparkSession, store: str, version: int, folders: Mapping[str, str]) -> None:
-    rows = [(version, item, folder) for item, folder in sorted(folders.items())]
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/manifest")
-
-
-def _write(df: DataFrame, folder: str) -> str:
-    df.write.mode("errorifexists").parquet(folder)
-    return folder
-
-
 def store_reports(
     cat: Catalog,
     store: str,
@@ -363,13 +328,13 @@ def store_reports(
     spark = cat.spark
     state = current_version(spark, store)
     version = 0 if state is None else state[0] + 1
-    run = f"{store}/runs/{uuid.uuid4().hex[:12]}"
+    run = new_run(store)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         written = dict(
-            pool.map(lambda item: (item[0], _write(item[1].report(cat), f"{run}/{item[0]}")), reports.items())
+            pool.map(lambda item: (item[0], write_once(item[1].report(cat), f"{run}/{item[0]}")), reports.items())
         )
-    written[RATINGS_ITEM] = _write(cat.ratings.select(*RATING_COLUMNS), f"{run}/{RATINGS_ITEM}")
-    _commit(spark, store, version, written)
+    written[RATINGS_ITEM] = write_once(cat.ratings.select(*RATING_COLUMNS), f"{run}/{RATINGS_ITEM}")
+    commit(spark, store, version, written)
     return version
 
 
@@ -393,24 +358,24 @@ def refresh_store(
     if state is None:
         raise ValueError(f"no stored reports under {store}; run store_reports first")
     version, folders = state
-    run = f"{store}/runs/{uuid.uuid4().hex[:12]}"
+    run = new_run(store)
 
     before = cat.with_tables({"ratings": spark.read.parquet(folders[RATINGS_ITEM])})
-    after_ratings = _write(new_ratings.select(*RATING_COLUMNS), f"{run}/{RATINGS_ITEM}")
+    after_ratings = write_once(new_ratings.select(*RATING_COLUMNS), f"{run}/{RATINGS_ITEM}")
     after = cat.with_tables({"ratings": spark.read.parquet(after_ratings)})
-    changed = spark.read.parquet(_write(changed_titles(before.ratings, after.ratings), f"{run}/changed"))
+    changed = spark.read.parquet(write_once(changed_titles(before.ratings, after.ratings), f"{run}/changed"))
     n_changed = changed.count()
 
     def refresh(item: tuple[str, Refreshable]) -> tuple[str, str, int, bool]:
         name, spec = item
         if n_changed == 0:
             return name, folders[name], 0, False
-        touched = spark.read.parquet(_write(spec.groups(before, after, changed), f"{run}/touched/{name}"))
+        touched = spark.read.parquet(write_once(spec.groups(before, after, changed), f"{run}/touched/{name}"))
         n_touched = touched.count()
         if n_touched == 0:
             return name, folders[name], 0, False
         stored = spark.read.parquet(folders[name])
-        target = _write(refresh_groups(spec, stored, before, after, touched), f"{run}/{name}")
+        target = write_once(refresh_groups(spec, stored, before, after, touched), f"{run}/{name}")
         return name, target, n_touched, True
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -418,7 +383,7 @@ def refresh_store(
 
     new_folders = {name: folder for name, folder, _, _ in results}
     new_folders[RATINGS_ITEM] = after_ratings
-    _commit(spark, store, version + 1, new_folders)
+    commit(spark, store, version + 1, new_folders)
 
     summary = [
         (name, version + 1, n_changed, n_touched, spark.read.parquet(folder).count(), rewritten)

@@ -52,14 +52,14 @@ def change_stream(spark: SparkSession, folder: str) -> DataFrame:
     return table_stream(spark, folder, "rating_changes", RATING_CHANGES)
 
 
-def _run(writer, name: str) -> None:
+def run_to_end(writer, name: str) -> None:
     query = writer.trigger(availableNow=True).queryName(name).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _dirs(spark: SparkSession, out_dir: str | None, name: str) -> tuple[str, str]:
+def sink_folders(spark: SparkSession, out_dir: str | None, name: str) -> tuple[str, str]:
     base = (out_dir or work_dir(spark, name)).rstrip("/")
     return f"{base}/table", f"{base}/_checkpoint"
 
@@ -76,9 +76,9 @@ def rating_changes_dedup(spark: SparkSession, folder: str, out_dir: str | None =
     the checkpoint's batch ids, so a restarted job neither emits a change
     twice nor skips one.  Returns the table read back.
     """
-    table, checkpoint = _dirs(spark, out_dir, "rating_changes_dedup")
+    table, checkpoint = sink_folders(spark, out_dir, "rating_changes_dedup")
     deduped = dedupe_changes(change_stream(spark, folder))
-    _run(
+    run_to_end(
         deduped.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option(
             "path", table
         ),
@@ -127,9 +127,9 @@ def rating_changes_hourly_stream(
     are computed once the stream has caught up and the result holds every
     window.
     """
-    table, checkpoint = _dirs(spark, out_dir, "rating_changes_hourly")
+    table, checkpoint = sink_folders(spark, out_dir, "rating_changes_hourly")
     changes = dedupe_changes(change_stream(spark, folder))
-    _run(
+    run_to_end(
         _hourly(changes).writeStream.format("parquet").outputMode("append").option(
             "checkpointLocation", checkpoint
         ).option("path", table),
@@ -183,14 +183,14 @@ def ratings_current_stream(spark: SparkSession, folder: str, out_dir: str | None
     title's row from its latest batch.  A late change replaces the current
     row only if it is newer, and replays rewrite the same batch partition.
     """
-    table, checkpoint = _dirs(spark, out_dir, "ratings_current")
+    table, checkpoint = sink_folders(spark, out_dir, "ratings_current")
     newest = change_stream(spark, folder).groupBy("tconst").agg(
         F.max(F.struct("changedAt", "changeId", "averageRating", "numVotes")).alias("_n")
     )
     current = newest.select(
         "tconst", "_n.averageRating", "_n.numVotes", "_n.changedAt", "_n.changeId"
     )
-    _run(
+    run_to_end(
         current.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
             _log_sink(table)
         ),
@@ -211,13 +211,13 @@ def credit_counts_stream(spark: SparkSession, folder: str, out_dir: str | None =
     """Running credit and performer-credit counts per person over the credits
     table read as a stream; counts live in checkpointed state, so a restart
     resumes without recounting."""
-    table, checkpoint = _dirs(spark, out_dir, "credit_counts")
+    table, checkpoint = sink_folders(spark, out_dir, "credit_counts")
     credits = table_stream(spark, folder, "principals", PRINCIPALS)
     counts = credits.groupBy("nconst").agg(
         F.count(F.lit(1)).alias("credits"),
         F.count(F.when(F.col("category").isin(*PERFORMER_CATEGORIES), 1)).alias("performer_credits"),
     )
-    _run(
+    run_to_end(
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
             _log_sink(table)
         ),
@@ -249,11 +249,11 @@ def genre_change_counts_stream(spark: SparkSession, folder: str, out_dir: str |
     stream counts distinct changes per pair, and the table adds pairs up per
     genre when read.
     """
-    table, checkpoint = _dirs(spark, out_dir, "genre_change_counts")
+    table, checkpoint = sink_folders(spark, out_dir, "genre_change_counts")
     genres = _title_genres(spark, folder)
     changes = dedupe_changes(change_stream(spark, folder)).select("changeId", "tconst")
     per_pair = changes.join(genres, "tconst").groupBy("genre", "tconst").agg(F.count(F.lit(1)).alias("changes"))
-    _run(
+    run_to_end(
         per_pair.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
             _log_sink(table)
         ),
@@ -311,10 +311,10 @@ def genre_change_counts_hourly(
     leaves open are computed from its tail once the stream has caught up.
     Summed over genres per hour it pairs with the hourly totals.
     """
-    table, checkpoint = _dirs(spark, out_dir, "genre_change_counts_hourly")
+    table, checkpoint = sink_folders(spark, out_dir, "genre_change_counts_hourly")
     genres = _title_genres(spark, folder)
     changes = dedupe_changes(change_stream(spark, folder))
-    _run(
+    run_to_end(
         _hourly_by_genre(changes, genres).writeStream.format("parquet").outputMode("append").option(
             "checkpointLocation", checkpoint
         ).option("path", table),
