@@ -11,8 +11,6 @@ the same, as a hidden row: a late change may come between the two, and then it c
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +25,7 @@ STORED = (
     "tconst string, valid_from timestamp, valid_to timestamp, averageRating double, numVotes int, "
     "changeId bigint, hidden boolean"
 )
+PERIODS = "periods"
 CHUNK_DAYS = 7
 """A title's states are put in order week by week, so that no task sorts a whole title."""
 
@@ -45,35 +44,14 @@ def with_periods(states: DataFrame) -> DataFrame:
     return shown.unionByName(hidden).select(*HISTORY_COLUMNS, "changeId", "hidden")
 
 
-def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
-    reader = spark.read.schema(STORED)
-    return reader.parquet(*folders) if folders else spark.createDataFrame([], STORED)
-
-
 def start_history(ratings: DataFrame, store: str, buckets: int = 16) -> int:
     """Commit a history in which each title has its ratings row, valid since ever."""
     first = first_per_group(ratings, ["tconst"], [desc("numVotes"), desc("averageRating")])
     nothing = {c: F.lit(None).cast(t) for c, t in (("valid_from", "timestamp"), ("valid_to", "timestamp"), ("changeId", "bigint"))}
     rows = first.withColumns(nothing | {"hidden": F.lit(False)}).select(*HISTORY_COLUMNS, "changeId", "hidden")
-    return _commit_buckets(ratings.sparkSession, store, rows, range(buckets), buckets, -1, {})
-
-
-def _commit_buckets(
-    spark: SparkSession,
-    store: str,
-    rows: DataFrame,
-    rewritten: Iterable[int],
-    buckets: int,
-    version: int,
-    folders: dict[str, str],
-) -> int:
-    run = versions.new_run(store)
-    versions.write_buckets(rows, "tconst", buckets, run)
-    # A bucket without rows has no folder.
-    present = {r[0] for r in spark.read.schema(f"{versions.BUCKET} int").parquet(run).distinct().collect()}
-    new = {f"{b}/{buckets}": versions.bucket_folder(run, b) if b in present else "" for b in rewritten}
-    versions.commit(spark, store, version + 1, folders | new)
-    return version + 1
+    new = versions.write_buckets(rows, "tconst", buckets, range(buckets), versions.new_run(store), PERIODS)
+    versions.commit(ratings.sparkSession, store, 0, new)
+    return 0
 
 
 def extend_history(changes: DataFrame, store: str) -> int:
@@ -81,10 +59,10 @@ def extend_history(changes: DataFrame, store: str) -> int:
     version.  Changes that it holds already alter nothing and make no new version."""
     spark = changes.sparkSession
     version, folders = versions.current_version(spark, store)
-    buckets = len(folders)
+    buckets = versions.bucket_count(folders, PERIODS)
     states = first_per_group(changes, ["tconst", "changedAt"], [desc("changeId")], ["averageRating", "numVotes", "changeId"])
     states = states.withColumnRenamed("changedAt", "valid_from")
-    known = _read(spark, [f for f in folders.values() if f]).where("changeId IS NOT NULL")
+    known = versions.read_buckets(spark, folders, PERIODS, STORED).where("changeId IS NOT NULL")
     known = known.select("tconst", "valid_from", F.col("changeId").alias("_known"))
     new = states.join(known, ["tconst", "valid_from"], "left").where("_known IS NULL OR changeId > _known").drop("_known")
     new = written(new, "new-states")
@@ -93,11 +71,13 @@ def extend_history(changes: DataFrame, store: str) -> int:
         return version
 
     titles = written(new.select("tconst").distinct(), "changed-titles")
-    stored = _read(spark, [f for b in touched if (f := folders[f"{b}/{buckets}"])])
+    stored = versions.read_buckets(spark, folders, PERIODS, STORED, touched)
     old = stored.join(titles, "tconst", "left_semi").drop("valid_to", "hidden")
     both = first_per_group(old.unionByName(new), ["tconst", "valid_from"], [desc("changeId")])
     rows = with_periods(both).unionByName(stored.join(titles, "tconst", "left_anti"))
-    return _commit_buckets(spark, store, rows, touched, buckets, version, folders)
+    rewritten = versions.write_buckets(rows, "tconst", buckets, touched, versions.new_run(store), PERIODS)
+    versions.commit(spark, store, version + 1, folders | rewritten)
+    return version + 1
 
 
 def read_history(spark: SparkSession, store: str, as_of: int | None = None) -> DataFrame:
@@ -105,7 +85,7 @@ def read_history(spark: SparkSession, store: str, as_of: int | None = None) -> D
     state = versions.current_version(spark, store, as_of)
     if state is None:
         raise ValueError(f"no rating history of that version under {store}")
-    return _read(spark, [f for f in state[1].values() if f]).where("NOT hidden").select(*HISTORY_COLUMNS)
+    return versions.read_buckets(spark, state[1], PERIODS, STORED).where("NOT hidden").select(*HISTORY_COLUMNS)
 
 
 def ratings_history(source: Catalog | SparkSession, path: str | None = None, out_dir: str | None = None) -> DataFrame:

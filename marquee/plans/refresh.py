@@ -37,9 +37,10 @@ owner of the store.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -402,11 +403,11 @@ def refresh_store(
     return spark.createDataFrame(summary, schema)
 
 
-def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """A report's rows as of the store's current version."""
-    state = current_version(spark, store)
+def read_stored(spark: SparkSession, store: str, name: str, as_of: int | None = None) -> DataFrame:
+    """A report's rows as of the store's current version, or of version ``as_of``."""
+    state = current_version(spark, store, as_of)
     if state is None:
-        raise ValueError(f"no stored reports under {store}")
+        raise ValueError(f"no stored reports of that version under {store}")
     return spark.read.parquet(state[1][name])
 
 
@@ -426,3 +427,53 @@ def reports_incremental_refresh(
     if current_version(cat.spark, store) is None:
         store_reports(cat, store)
     return refresh_store(cat, store, merged_ratings(cat))
+
+
+def report_store_history(
+    source: Catalog | SparkSession,
+    path: str | None = None,
+    out_dir: str | None = None,
+    report: str = "average_rate_per_genre",
+    cut_offs: Sequence[str] = ("2026-02-01 00:00:00+00:00", "2026-03-01 00:00:00+00:00"),
+) -> DataFrame:
+    """One report as it stood after each of several ratings merges, to compare them.
+
+    The first version is built from the ratings alone.  A merge of all changes that had
+    arrived before each cut-off, and at last of all changes, commits one more each.  The
+    rows come from the store, each with the number of its ``version``; ``out_dir`` should
+    be a new store.
+    """
+    cat = as_catalog(source, path)
+    store = (out_dir or work_dir(cat.spark, "report_history")).rstrip("/")
+    kept = {report: REFRESHABLE[report]}
+    arrived = [F.lit(False), *(F.col("loadedAt") < F.lit(t).cast("timestamp") for t in cut_offs), F.lit(True)]
+    merges = [merged_ratings(cat.with_tables({"rating_changes": cat.rating_changes.where(a)})) for a in arrived]
+    first = store_reports(cat.with_tables({"ratings": merges[0].select(*RATING_COLUMNS)}), store, kept)
+    for merged in merges[1:]:
+        refresh_store(cat, store, merged, kept)
+    stored = [
+        read_stored(cat.spark, store, report, v).select(F.lit(v).alias("version"), "*")
+        for v in range(first, first + len(merges))
+    ]
+    return reduce(DataFrame.unionByName, stored)
+
+
+_MERGED_UNTIL_SQL = """
+SELECT {version} AS version, tconst, averageRating FROM (
+  SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY changedAt DESC NULLS LAST, changeId DESC,
+                               numVotes DESC NULLS LAST, averageRating DESC NULLS LAST) AS rn
+  FROM (SELECT tconst, averageRating, numVotes, changedAt, changeId FROM rating_changes WHERE {arrived}
+        UNION ALL SELECT tconst, averageRating, numVotes, NULL, NULL FROM ratings) s) t
+WHERE rn = 1
+"""
+
+_ARRIVED_SQL = ("false", "loadedAt < '2026-02-01 00:00:00+00'", "loadedAt < '2026-03-01 00:00:00+00'", "true")
+
+REPORT_STORE_HISTORY_SQL = rf"""
+WITH merged AS ({" UNION ALL ".join(_MERGED_UNTIL_SQL.format(version=v, arrived=a) for v, a in enumerate(_ARRIVED_SQL))}),
+pairs AS (
+  SELECT version, unnest(string_split(genres, ',')) AS Genre, CAST(round(averageRating * 10) AS BIGINT) AS tenths
+  FROM title_basics JOIN merged USING (tconst))
+SELECT version, Genre, ((2 * sum(tenths) + count(tenths)) // (2 * count(tenths))) / 10 AS AverageRating, count(*) AS MoviesCount
+FROM pairs WHERE Genre <> '\N' GROUP BY version, Genre
+"""

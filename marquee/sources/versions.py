@@ -10,7 +10,7 @@ Removing old ones is up to the owner of the store.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,17 +59,35 @@ def write_once(df: DataFrame, folder: str) -> str:
 BUCKET = "bucket"
 
 
-def write_buckets(df: DataFrame, key: str, buckets: int, run: str) -> None:
-    """``df`` under ``run`` with one folder for each bucket of ``key`` (see :func:`bucket_of`)."""
-    placed = df.withColumn(BUCKET, bucket_of(key, buckets))
-    # Salted, so that several tasks write a bucket in which one key has very many rows.
-    salt = F.pmod(F.monotonically_increasing_id(), F.lit(4))
-    placed.repartition(BUCKET, salt).write.mode("errorifexists").partitionBy(BUCKET).parquet(run)
-
-
 def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def bucket_folder(run: str, bucket: int) -> str:
-    return f"{run}/{BUCKET}={bucket}"
+def write_buckets(rows: DataFrame, key: str, buckets: int, rewritten: Iterable[int], run: str, item: str) -> dict[str, str]:
+    """Write some of a table's buckets anew and return their manifest entries.
+
+    A table in buckets is one item for each, named ``<item>/<bucket>/<buckets>``, so a
+    version can replace a few and share the others with the version before.  ``rows`` are
+    the whole content of the ``rewritten`` buckets.
+    """
+    # Salted, so that several tasks write a bucket in which one key has very many rows.
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(4))
+    placed = rows.withColumn(BUCKET, bucket_of(key, buckets)).repartition(BUCKET, salt)
+    target = f"{run}/{item}"
+    placed.write.mode("errorifexists").partitionBy(BUCKET).parquet(target)
+    # A bucket without rows has no folder.
+    present = {r[0] for r in rows.sparkSession.read.schema(f"{BUCKET} int").parquet(target).distinct().collect()}
+    return {f"{item}/{b}/{buckets}": f"{target}/{BUCKET}={b}" if b in present else "" for b in rewritten}
+
+
+def read_buckets(
+    spark: SparkSession, folders: Mapping[str, str], item: str, schema: T.StructType | str, only: Iterable[int] | None = None
+) -> DataFrame:
+    """A table in buckets as of the version with ``folders``, or ``only`` some buckets."""
+    wanted = None if only is None else set(only)
+    paths = [f for name, f in folders.items() if f and name.startswith(f"{item}/") and (wanted is None or int(name.split("/")[1]) in wanted)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def bucket_count(folders: Mapping[str, str], item: str) -> int:
+    return sum(name.startswith(f"{item}/") for name in folders)

@@ -342,12 +342,10 @@ GROUP BY 1, 2, 3
 """
 
 
-def rating_change_bursts(
-    spark: SparkSession, folder: str, gap_seconds: int = 1800, chunk_seconds: int = 3600
-) -> DataFrame:
-    """Bursts of each title's changes: runs of changes in change-time order
-    where no gap exceeds ``gap_seconds``; each burst ends ``gap_seconds``
-    after its last change.
+def bursts_of(changes: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3600) -> DataFrame:
+    """Bursts of each title's changes, in batch: runs of changes in change-time
+    order where no gap exceeds ``gap_seconds``; each burst ends ``gap_seconds``
+    after its last change.  ``changes`` must hold each change once.
 
     A title's changes are never sorted in one task.  Change time is cut into
     chunks of ``chunk_seconds`` and gaps are found within each (title, chunk)
@@ -356,9 +354,8 @@ def rating_change_bursts(
     one; a running sum over those summaries, at most one row per chunk of the
     feed's time span, numbers the bursts, and pieces are added up per burst.
     """
-    feed = spark.read.parquet(f"{folder.rstrip('/')}/rating_changes.parquet").dropDuplicates(["changeId"])
     gap_us = gap_seconds * 1_000_000
-    rows = feed.select(
+    rows = changes.select(
         "tconst",
         "changeId",
         F.unix_micros("changedAt").alias("_t"),
@@ -413,6 +410,34 @@ def rating_change_bursts(
     )
 
 
+def rating_change_bursts(
+    spark: SparkSession, folder: str, out_dir: str | None = None, gap_seconds: int = 1800, close_feed: bool = True
+) -> DataFrame:
+    """Bursts of each title's changes, from the change stream: session windows that end
+    ``gap_seconds`` after their last change.
+
+    A late change can join two bursts into one, so a burst is emitted only when the
+    watermark, 73 hours behind the newest change, has passed its end; until then it is
+    state.  With ``close_feed`` the bursts that a bounded feed leaves open are worked out
+    from its tail, which for each title is what comes after its last emitted burst.
+    """
+    table, checkpoint = sink_folders(spark, out_dir, "rating_change_bursts")
+    # A session window ends before the change that is exactly its gap later; a burst does not.
+    session = F.session_window("changedAt", f"{gap_seconds * 1_000_000 + 1} microseconds")
+    bursts = dedupe_changes(change_stream(spark, folder)).groupBy("tconst", session.alias("_w")).agg(F.count(F.lit(1)).alias("changes"))
+    end = F.timestamp_micros(F.unix_micros("_w.end") - 1)
+    bursts = bursts.select("tconst", F.col("_w.start").alias("burst_start"), end.alias("burst_end"), "changes")
+    sink = bursts.writeStream.format("parquet").outputMode("append").option("path", table)
+    run_to_end(sink.option("checkpointLocation", checkpoint), "rating_change_bursts")
+    emitted = spark.read.schema(bursts.schema).parquet(table)
+    if not close_feed:
+        return emitted
+    closed = emitted.groupBy("tconst").agg(F.max("burst_end").alias("_closed"))
+    feed = spark.read.parquet(f"{folder.rstrip('/')}/rating_changes.parquet").dropDuplicates(["changeId"])
+    tail = feed.join(closed, "tconst", "left").where("_closed IS NULL OR changedAt > _closed")
+    return emitted.unionByName(bursts_of(tail, gap_seconds))
+
+
 RATING_CHANGE_BURSTS_SQL = """
 WITH c AS (SELECT DISTINCT changeId, tconst, changedAt FROM rating_changes),
 g AS (SELECT *, CASE WHEN lag(changedAt) OVER (PARTITION BY tconst ORDER BY changedAt, changeId) IS NULL
@@ -424,11 +449,12 @@ FROM b GROUP BY tconst, burst
 """
 
 
-def rating_changes_late_rows(
-    spark: SparkSession, folder: str, behind_seconds: int = 7200, bucket_seconds: int = 60
-) -> DataFrame:
-    """Changes that arrive more than ``behind_seconds`` behind the newest change time
-    already received (from rows with strictly earlier arrival time).
+ARRIVALS = "changeId bigint, tconst string, changedAt timestamp, loadedAt timestamp"
+
+
+def late_rows(arrivals: DataFrame, behind_seconds: int = 7200, bucket_seconds: int = 60) -> DataFrame:
+    """Changes among ``arrivals`` that are more than ``behind_seconds`` behind the newest
+    change time of rows with a strictly earlier arrival time.
 
     The running maximum over arrival order is computed in two levels so no
     task sees the whole feed: arrival time is cut into buckets; a prefix
@@ -436,9 +462,8 @@ def rating_changes_late_rows(
     a bucket over the maxima per distinct arrival instant, so a bulk load
     that delivers many rows at one instant adds one row to the window.
     """
-    feed = spark.read.parquet(f"{folder.rstrip('/')}/rating_changes.parquet").dropDuplicates(["changeId"])
     arrival = F.unix_micros("loadedAt")
-    rows = feed.select(
+    rows = arrivals.select(
         "changeId", "tconst", "changedAt", "loadedAt",
         arrival.alias("_at"),
         F.floor(arrival / F.lit(bucket_seconds * 1_000_000)).alias("_bucket"),
@@ -460,6 +485,47 @@ def rating_changes_late_rows(
     )
 
 
+def _newest_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Two rows that stand for all of ``arrivals`` towards later ones: the newest change at
+    the last arrival time, and the newest before that.  A later batch may go on with rows
+    of the same arrival time, which only the second counts for."""
+    per_instant = arrivals.groupBy("loadedAt").agg(F.max("changedAt").alias("changedAt"))
+    last = arrivals.agg(F.max("loadedAt").alias("_last"))
+    marked = per_instant.join(F.broadcast(last))  # one row
+    found = marked.groupBy((F.col("loadedAt") == F.col("_last")).alias("_is_last"))
+    found = found.agg(F.max("loadedAt").alias("loadedAt"), F.max("changedAt").alias("changedAt"))
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("changeId", "bigint"), ("tconst", "string"))]
+    return found.select(*nothing, "changedAt", "loadedAt")
+
+
+def rating_changes_late_rows(
+    spark: SparkSession, folder: str, out_dir: str | None = None, behind_seconds: int = 7200
+) -> DataFrame:
+    """Changes that arrive more than ``behind_seconds`` behind the newest change time
+    already received (from rows with strictly earlier arrival time), flagged as they arrive.
+
+    Each micro-batch goes on from the newest change times of the one before, which are
+    stored beside its late rows.  A replayed batch overwrites what it wrote.
+    """
+    table, checkpoint = sink_folders(spark, out_dir, "rating_changes_late_rows")
+    seen = f"{table}-newest"
+    write_late, write_seen = _log_sink(table), _log_sink(seen)
+
+    def flag(batch: DataFrame, batch_id: int) -> None:
+        arrivals = batch.select("changeId", "tconst", "changedAt", "loadedAt")
+        if batch_id > 0:
+            arrivals = arrivals.unionByName(spark.read.schema(ARRIVALS).parquet(f"{seen}/batch={batch_id - 1}"))
+        write_late(late_rows(arrivals, behind_seconds).where("changeId IS NOT NULL"), batch_id)
+        write_seen(_newest_arrivals(arrivals), batch_id)
+
+    run_to_end(
+        change_stream(spark, folder).writeStream.option("checkpointLocation", checkpoint).foreachBatch(flag),
+        "rating_changes_late_rows",
+    )
+    # Copies of a change arrive at one time, so their rows are equal.
+    return spark.read.schema(f"{ARRIVALS}, behind_seconds bigint").parquet(table).distinct()
+
+
 RATING_CHANGES_LATE_ROWS_SQL = """
 WITH c AS (SELECT DISTINCT * FROM rating_changes),
 m AS (SELECT c.*, max(changedAt) OVER (ORDER BY loadedAt RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS mx FROM c)

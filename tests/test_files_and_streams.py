@@ -197,10 +197,45 @@ def test_bursts_split_only_on_gaps_longer_than_thirty_minutes(spark, tmp_path, c
     offsets = [0, 30, 61, 62, 200]
     rows = [(i, "tt1", 5.0, 1, base + timedelta(minutes=m), base + timedelta(minutes=m, seconds=5)) for i, m in enumerate(offsets)]
     _feed(spark, str(tmp_path), rows)
-    out = sorted(rows_of(feeds.rating_change_bursts(spark, str(tmp_path), chunk_seconds=chunk_seconds)))
+    changes = spark.read.parquet(f"{tmp_path}/rating_changes.parquet")
+    out = sorted(rows_of(feeds.bursts_of(changes, chunk_seconds=chunk_seconds)))
+    assert sorted(rows_of(feeds.rating_change_bursts(spark, str(tmp_path)))) == out
     assert [(r[1], r[3]) for r in out] == [
         (base, 2),
         (base + timedelta(minutes=61), 2),
         (base + timedelta(minutes=200), 1),
     ]
     assert out[0][2] == base + timedelta(minutes=60)
+
+
+@pytest.mark.parametrize("cuts", [[], [33], [10, 11, 60, 61]])
+def test_bursts_and_late_rows_dont_depend_on_batches_and_restarts(spark, tmp_path, cuts):
+    from datetime import datetime, timedelta
+
+    import numpy as np
+
+    # Made-up changes over two weeks, many of them late, some arriving at one instant.
+    rng = np.random.default_rng(8)
+    start = datetime(2026, 1, 1)
+    rows = []
+    for i in range(90):
+        arrived = start + timedelta(hours=4 * (i // 2))
+        changed = arrived - timedelta(minutes=int(rng.choice([0, 1, 30, 45, 200, 4000])))
+        rows += [(i, f"tt{i % 3}", 5.0, 1, changed, arrived)] * (2 if i % 10 == 0 else 1)
+    out, folder = str(tmp_path / "out"), str(tmp_path / "feed")
+    for a, b in zip([0, *cuts], [*cuts, len(rows)], strict=True):
+        _feed(spark, folder, rows[a:b], mode="append")
+        bursts = rows_of(feeds.rating_change_bursts(spark, folder, out_dir=f"{out}/bursts"))
+        late = rows_of(feeds.rating_changes_late_rows(spark, folder, out_dir=f"{out}/late"))
+        seen = sorted(set(rows[:b]))
+        want = []
+        for title in ("tt0", "tt1", "tt2"):
+            times = sorted(r[4] for r in seen if r[1] == title)
+            groups = [[t] for t in times[:1]]
+            for before, t in zip(times, times[1:], strict=False):
+                groups.append([t]) if t - before > timedelta(minutes=30) else groups[-1].append(t)
+            want += [(title, g[0], g[-1] + timedelta(minutes=30), len(g)) for g in groups]
+        assert sorted(bursts) == sorted(want)
+        newest = {r: max((o[4] for o in seen if o[5] < r[5]), default=r[4]) for r in seen}
+        flagged = [(r[0], int((m - r[4]).total_seconds())) for r, m in newest.items() if m - r[4] > timedelta(hours=2)]
+        assert sorted((r[0], r[4]) for r in late) == sorted(flagged) and flagged
