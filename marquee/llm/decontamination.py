@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import ascii_lower, id_and_text, quoted, read_table, stored, with_own_id
+from marquee.llm.tables import all_columns, ascii_lower, id_and_text, quoted, read_table, stored, with_own_id
 
 WINDOW = 10
 SHINGLE = 5
@@ -26,7 +26,7 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 BROADCAST_ROWS = 500_000
 """Benchmark tables up to so many rows (well under 100 MB) are sent to every task;
-larger ones are joined by shuffling."""
+larger ones are joined by shuffling places, without the documents' words."""
 
 
 def words_of(text: Column) -> Column:
@@ -109,7 +109,14 @@ def find_contamination(
     length = F.size("window")
     fits = (begin >= 0) & (begin + length <= F.size("words"))
     same = F.slice("words", F.greatest(begin, F.lit(0)) + 1, length) == F.col("window")
-    found = keyed.join(sized(anchors, anchors.count()), (F.col("key") == F.col("_key")) & fits & same, "left")
+    if anchors.count() <= BROADCAST_ROWS:
+        found = keyed.join(F.broadcast(anchors), (F.col("key") == F.col("_key")) & fits & same, "left")
+    else:
+        met = keyed.select(F.col("doc_id").alias("_doc"), F.col("_copy").alias("_text"), "place", "key")
+        # Stored, so that the join can split a document in which very many windows may lie.
+        met = stored(met.join(anchors, F.col("key") == F.col("_key")), "met-windows")
+        owner = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_copy") == F.col("_text"))
+        found = words.join(met, owner & fits & same, "left")
     hit = F.when(F.col("window").isNotNull(), F.struct(begin.alias("start"), (begin + length).alias("end")))
     # Each document's first word stays whether it matches or not, so every document has a row.
     per_document = (
@@ -147,8 +154,12 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark passage."""
-    rows = with_own_id(docs)
-    found = find_contamination(rows, items, id_col="_own_id").where("n_hit > 0")
-    hit = found.select(F.col("doc_id").alias("_own_id")).distinct()
-    return rows.join(hit, "_own_id", "left_anti").select(docs.columns)
+    """``docs`` without those that hold a benchmark passage.
+
+    All other rows stay as they are, also with a NULL in any column.  Rows that repeat an id
+    go together if one of them holds a passage.  Without items, or without rows, nothing goes.
+    """
+    rows, own = with_own_id(docs)
+    found = find_contamination(rows, items, id_col=own).where("n_hit > 0")
+    hit = found.select(F.col("doc_id").alias(own)).distinct()
+    return rows.join(hit, own, "left_anti").select(all_columns(docs))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.linking import linked_groups
-from marquee.llm.tables import id_and_text, read_table, stored
+from marquee.llm.tables import all_columns, id_and_text, read_table, stored
 from marquee.llm.words import Words, in_batches, runs_of
 from marquee.operators.graph import bipartite_components
 
@@ -214,6 +214,14 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group."""
+    """``docs`` with one document of each near-duplicate group, the one with the least id.
+
+    Of rows that repeat an id and its text one stays.  Rows without an id and those without
+    words all stay, and no rows give no rows.
+    """
     extra = group_similar(docs, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(extra, "doc_id", "left_anti").select(all_columns(docs))
+    copies = docs.where("doc_id IS NOT NULL").groupBy("doc_id", F.xxhash64("text")).count().where("count > 1")
+    if copies.limit(1).count() == 0:
+        return kept
+    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).unionByName(kept.where("doc_id IS NULL"))

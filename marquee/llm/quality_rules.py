@@ -158,7 +158,9 @@ def cleaned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hos
     verdicts = judged(docs, id_col, text_col, host_col).where("kept").select(F.col("doc_id").alias("_id"), "lost_lines")
     texts = docs.select(quoted(id_col).cast("long").alias("doc_id"), quoted(text_col).alias("text"))
     both = texts.join(verdicts, F.col("doc_id") == F.col("_id"))
-    left = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("lost_lines", k))
+    lines = F.split("text", "\n")
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("lost_lines"))
+    left = F.transform(stay, lambda k: F.get(lines, k))
     return both.select("doc_id", F.array_join(left, "\n").alias("text"))
 
 

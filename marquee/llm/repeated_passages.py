@@ -1,120 +1,101 @@
-"""Passages that repeat within and across documents, to the word.
-
-A passage repeats when ``LEAST_WORDS`` words in a row stand earlier in the corpus, by
-document id and then place; wherever it begins or ends, all such runs together cover it
-exactly.  Comparing every run would send several times the corpus through a shuffle.  So
-each run is first known by its *anchor*, the least hash among its shorter runs of
-``ANCHOR_WORDS`` words.  Equal runs have equal anchors, neighbouring runs mostly share
-theirs, and only runs whose anchor occurs twice are compared themselves.
+"""Lines and sentences that stand earlier in the corpus, with their places in the text.
+
+A text is cut into lines and these into sentences, so a passage that was copied into the
+middle of a line is found as well.  Each unit is known by a digest of its words without
+case and spacing.  All digests are grouped over the whole corpus.  Of equal units the
+first stays, by document id and then place, and every other is listed with its place in
+the original text.
+
+What repeats must hold a whole unit: of a copied passage, the sentences cut off at its two
+ends stay, and in a line without any sentence ends only the whole line counts.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.tables import id_and_text, read_table, stored
-from marquee.llm.words import Words, in_batches, mix, runs_of
 
-LEAST_WORDS = 16
-ANCHOR_WORDS = 8
-RUNS = "doc_id long, nth int, start int, end int, high long, low long"
+LEAST_LETTERS = 25
+"""Shorter sentences, such as "Yes, of course.", repeat by chance: they count only where
+they are a whole line."""
 
+HELD_UNITS = 20_000
+"""Units that a task holds before it sends them on."""
 
-def anchors_of(hashes: np.ndarray) -> np.ndarray:
-    """The anchor of each run of ``LEAST_WORDS`` words, in order."""
-    short = runs_of(hashes, ANCHOR_WORDS)
-    width = LEAST_WORDS - ANCHOR_WORDS + 1
-    if len(short) < width:
-        return np.zeros(0, np.int64)
-    return np.lib.stride_tricks.sliding_window_view(short, width).min(axis=1).view(np.int64)
+SENTENCE = re.compile(r"\S(?:.*?(?:[.!?…](?=\s)|[。！？])|.*)", re.DOTALL)
+UNITS = "doc_id long, start int, end int, words int, high long, low long"
 
 
-def anchors(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``anchor``, once for each stretch of runs that share it."""
+def units_of(text: str) -> Iterator[tuple[int, int, int, int, int]]:
+    """Start and end (code points, end exclusive), number of words and 128-bit digest of each
+    unit of ``text``."""
+    at = 0
+    for line in text.split("\n"):
+        found = list(SENTENCE.finditer(line))
+        for sentence in found:
+            words = sentence[0].lower().split()
+            plain = " ".join(words)
+            if len(found) == 1 or len(plain) >= LEAST_LETTERS:
+                digest = xxhash.xxh3_128_digest(plain.encode())
+                high, low = (int.from_bytes(digest[k : k + 8], "big", signed=True) for k in (0, 8))
+                yield at + sentence.start(), at + sentence.start() + len(sentence[0].rstrip()), len(words), high, low
+        at += len(line) + 1
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
-            for a, b in in_batches(texts):
-                found = Words(texts[a:b])
-                lists = [anchors_of(found.hashes[i:j]) for i, j in zip(found.first[:-1], found.first[1:], strict=True)]
-                lists = [x[np.append(True, x[1:] != x[:-1])[: len(x)]] for x in lists]
-                at = np.repeat(np.arange(a, b), [len(x) for x in lists])
-                yield pa.record_batch([batch.column(0).take(pa.array(at)), pa.array(np.concatenate(lists))], ["doc_id", "anchor"])
 
-    return docs.mapInArrow(find, "doc_id long, anchor long")
+def text_units(docs: DataFrame) -> DataFrame:
+    """The units of every text."""
+    types = [pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+    names = [c.split()[0] for c in UNITS.split(", ")]
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids: list[int] = []
+        found: list[tuple[int, ...]] = []
 
-def runs_at(docs: DataFrame) -> DataFrame:
-    """The runs of (doc_id, text, anchors) that have one of the anchors: number of the
-    first word, place (code points, end exclusive) and 128-bit digest."""
+        def sent() -> pa.RecordBatch:
+            columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)]
+            return pa.record_batch([pa.array(ids, pa.int64()), *columns], names)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [c.split()[0] for c in RUNS.split(", ")]
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
-            for k, text in enumerate(texts):
-                found = Words([text])
-                nth = np.flatnonzero(np.isin(anchors_of(found.hashes), batch.column(2)[k].values.to_numpy()))
-                points = np.append(0, np.cumsum((np.frombuffer(text + b"\n", np.uint8) & 0xC0) != 0x80))
-                high, low = runs_of(found.hashes, LEAST_WORDS)[nth], runs_of(mix(found.hashes), LEAST_WORDS)[nth]
-                columns = [
-                    pa.array(np.full(len(nth), batch.column(0)[k].as_py()), pa.int64()),
-                    pa.array(nth, pa.int32()),
-                    pa.array(points[found.starts[nth]], pa.int32()),
-                    pa.array(points[found.ends[nth + LEAST_WORDS - 1]], pa.int32()),
-                    pa.array(high.view(np.int64)),
-                    pa.array(low.view(np.int64)),
-                ]
-                yield pa.record_batch(columns, names)
-
-    return docs.mapInArrow(cut, RUNS)
+            for doc_id, text in zip(*batch.columns, strict=True):
+                found += units_of(text.as_py())
+                ids += [doc_id.as_py()] * (len(found) - len(ids))
+                if len(found) > HELD_UNITS:
+                    yield sent()
+                    ids, found = [], []
+        if found:
+            yield sent()
+
+    return docs.mapInArrow(cut, UNITS)
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Documents with passages that stand earlier in the corpus: ``doc_id``,
-    ``repeats`` (array of start and end in code points) and ``repeated_words``.
+    """Documents with units that stand earlier in the corpus: ``doc_id``, ``repeats``
+    (array of start and end in code points, in order) and ``repeated_words``.
 
-    Removing these spans leaves every passage once.  NULL, empty and unique texts give
-    no row.  Of texts that repeat an id as well, the copies count as one document, so
-    they are not repeats of each other.
+    Removing these spans leaves every unit once.  NULL, empty and unique texts give no row,
+    nor does a document without an id.  Of texts that repeat an id as well, the copies count
+    as one document, so they are not repeats of each other.
     """
     texts = id_and_text(docs, id_col, text_col).where("doc_id IS NOT NULL")
-    found = stored(anchors(texts), "anchors")
-    shared = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
-    wanted = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    runs = stored(runs_at(texts.join(wanted, "doc_id").select("doc_id", "text", "anchors")), "runs")
-
-    place = F.struct("doc_id", "nth")
-    firsts = runs.groupBy("high", "low").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
-    # Stored, so that the join can split a run that very many documents share.
-    firsts = stored(firsts.where("_first != _last").select("high", "low", "_first"), "repeated-runs")
-    # A run that overlaps its own first occurrence would take words from it.
-    apart = (F.col("doc_id") != F.col("_first.doc_id")) | (F.col("nth") >= F.col("_first.nth") + LEAST_WORDS)
-    later = runs.join(firsts, ["high", "low"]).where(apart)
-    parts = later.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("nth", "start", "end"))).alias("parts"))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans, totals = [], []
-            for parts in batch.column(1):
-                nth, start, end = (parts.values.field(k).to_numpy() for k in range(3))
-                opens = np.flatnonzero(np.append(True, nth[1:] > nth[:-1] + LEAST_WORDS))
-                closes = np.append(opens[1:], len(nth)) - 1
-                spans.append([{"start": s, "end": e} for s, e in zip(start[opens].tolist(), end[closes].tolist(), strict=True)])
-                totals.append(int((nth[closes] - nth[opens] + LEAST_WORDS).sum()))
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            columns = [batch.column(0), pa.array(spans, kind), pa.array(totals, pa.int64())]
-            yield pa.record_batch(columns, ["doc_id", "repeats", "repeated_words"])
-
-    return parts.mapInArrow(merge, "doc_id long, repeats array<struct<start:int,end:int>>, repeated_words long")
+    units = stored(text_units(texts), "text-units")
+    place = F.struct("doc_id", "start")
+    firsts = units.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    # Stored, so that the join can split a unit that very many documents share.
+    firsts = stored(firsts.where("first != last").select("high", "low", "first"), "repeated-units")
+    later = units.join(firsts, ["high", "low"]).where(place != F.col("first"))
+    spans = F.array_sort(F.collect_set(F.struct("start", "end", "words"))).alias("spans")
+    repeats = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    words = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["words"])
+    return later.groupBy("doc_id").agg(spans).select("doc_id", repeats.alias("repeats"), words.alias("repeated_words"))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Spans of every document that repeat a passage from earlier in the corpus."""
+    """Spans of every document that repeat a line or sentence from earlier in the corpus."""
     return find_repeats(read_table(spark, folder, "documents"))

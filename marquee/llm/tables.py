@@ -26,15 +26,28 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
-def with_own_id(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_own_id``: ``doc_id``, or where that is NULL a number of the row's
-    own below all ids, so that a verdict finds its row."""
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column already."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
+
+
+def all_columns(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs`` by their exact names, to get back to them after a join."""
+    return [quoted(c) for c in docs.columns]
+
+
+def with_own_id(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with one more column, and its name: ``doc_id``, or where that is NULL a number
+    of the row's own below all ids, so that a verdict finds its row."""
+    own = free_name(docs, "own_id")
     least, missing = docs.agg(F.least(F.min("doc_id"), F.lit(0)), F.count_if(F.col("doc_id").isNull())).first()
     if not missing:
-        return docs.withColumn("_own_id", F.col("doc_id"))
+        return docs.withColumn(own, F.col("doc_id")), own
     made = F.lit(least - 1) - F.monotonically_increasing_id()
     # Stored, so that a row has the same number in every job.
-    return stored(docs.withColumn("_own_id", F.coalesce("doc_id", made)), "own-ids")
+    return stored(docs.withColumn(own, F.coalesce("doc_id", made)), "own-ids"), own
 
 
 def stored(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:

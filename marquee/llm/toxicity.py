@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import id_and_text, quoted, read_table, stored, with_own_id
+from marquee.llm.tables import all_columns, id_and_text, quoted, read_table, stored, with_own_id
 
 FEATURES = 1 << 17
 FOLDS = 3
@@ -52,18 +52,21 @@ def with_vector(df: DataFrame, earlier: Sequence[str]) -> DataFrame:
     return vector.transform(every).drop("_words")
 
 
-def with_probability(df: DataFrame, model: LogisticRegressionModel, category: str) -> DataFrame:
+def with_probability(df: DataFrame, model: LogisticRegressionModel | None, category: str) -> DataFrame:
+    if model is None:
+        return df.withColumn(category + "_p", F.lit(0.0)).drop("_input")
     scored = model.transform(df).withColumn(category + "_p", vector_to_array("_both")[1])
     return scored.drop("_raw", "_both", "_guess", "_input")
 
 
-def train_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> list[LogisticRegressionModel]:
+def train_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) -> list[LogisticRegressionModel | None]:
     """One model for each category from rows of ``doc_id``, ``text`` and a 0/1 column
-    for each category; a NULL label leaves the row out of that category's model."""
+    for each category; a NULL label leaves the row out of that category's model.
+    A category without any label has no model, and its probability is 0."""
     fold = F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS))
     # The sample is bounded, so a few partitions keep the many passes over it short.
     rows = stored(word_lists(labelled).withColumn("_fold", fold), "labelled").coalesce(PARTITIONS)
-    models: list[LogisticRegressionModel] = []
+    models: list[LogisticRegressionModel | None] = []
     for k, category in enumerate(categories):
         # An L1 penalty keeps the few telling words and drops the many rare ones.
         learner = LogisticRegression(
@@ -78,7 +81,7 @@ def train_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES) ->
         )
         ready = with_vector(rows, categories[:k])
         known = ready.where(F.col(category).isNotNull())
-        models.append(learner.fit(known))
+        models.append(learner.fit(known) if known.limit(1).count() else None)
         if k + 1 < len(categories):
             scored = []
             for held_out in range(FOLDS):
@@ -131,8 +134,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that the chain finds toxic."""
-    rows = with_own_id(docs)
-    found = score_documents(rows, category_labels(labels), id_col="_own_id").where("toxic")
-    toxic = found.select(F.col("doc_id").alias("_own_id")).distinct()
-    return rows.join(toxic, "_own_id", "left_anti").select(docs.columns)
+    """``docs`` without those that the chain finds toxic.
+
+    All other rows stay as they are, also with a NULL in any column.  Rows that repeat an id
+    go together if one of them is toxic.  Without any toxic label, or without rows, nothing
+    goes.
+    """
+    rows, own = with_own_id(docs)
+    found = score_documents(rows, category_labels(labels), id_col=own).where("toxic")
+    toxic = found.select(F.col("doc_id").alias(own)).distinct()
+    return rows.join(toxic, own, "left_anti").select(all_columns(docs))

@@ -2,7 +2,7 @@
 
 Words are runs of characters other than ASCII white space, with A-Z lower-cased.
 A word's hash sums its bytes times a fixed odd number for each place in the word,
-so a whole batch of texts needs a handful of array operations and no loop.
+so a whole batch of texts needs a handful of array operations and no loop over words.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import xxhash
 
 _PLACES = 4096
 _FACTORS = np.random.default_rng(20_011).integers(0, 2**63, _PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -46,7 +47,11 @@ class Words:
             word_at[self.starts] = self.starts
             place = np.arange(len(joined)) - np.maximum.accumulate(word_at)
             terms = np.where(space, 0, joined + np.uint64(1)).astype(np.uint64) * _FACTORS[place % _PLACES]
-            self.hashes = mix(np.add.reduceat(terms, self.starts) + (self.ends - self.starts).astype(np.uint64))
+            sizes = self.ends - self.starts
+            self.hashes = mix(np.add.reduceat(terms, self.starts) + sizes.astype(np.uint64))
+            # Beyond _PLACES the factors would repeat, so such words are hashed one by one.
+            for k in np.flatnonzero(sizes > _PLACES):
+                self.hashes[k] = xxhash.xxh3_64_intdigest(joined[self.starts[k] : self.ends[k]].tobytes())
         else:
             self.hashes = np.zeros(0, np.uint64)
 
