@@ -523,7 +523,7 @@ def rating_changes_late_rows(
         "rating_changes_late_rows",
     )
     # Copies of a change arrive at one time, so their rows are equal.
-    return spark.read.schema(f"{ARRIVALS}, behind_seconds bigint").parquet(table).distinct()
+    return spark.read.schema(f"{ARRIVALS}, behind_seconds bigint").parquet(table).drop("batch").distinct()
 
 
 RATING_CHANGES_LATE_ROWS_SQL = """

@@ -226,7 +226,9 @@ def test_bursts_and_late_rows_dont_depend_on_batches_and_restarts(spark, tmp_pat
     for a, b in zip([0, *cuts], [*cuts, len(rows)], strict=True):
         _feed(spark, folder, rows[a:b], mode="append")
         bursts = rows_of(feeds.rating_change_bursts(spark, folder, out_dir=f"{out}/bursts"))
-        late = rows_of(feeds.rating_changes_late_rows(spark, folder, out_dir=f"{out}/late"))
+        found = feeds.rating_changes_late_rows(spark, folder, out_dir=f"{out}/late")
+        assert found.columns == ["changeId", "tconst", "changedAt", "loadedAt", "behind_seconds"]
+        late = rows_of(found)
         seen = sorted(set(rows[:b]))
         want = []
         for title in ("tt0", "tt1", "tt2"):
