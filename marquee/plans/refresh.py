@@ -14,7 +14,8 @@ its title text.  A refresh therefore
 4. writes each report's new content: its stored rows minus the touched
    groups, plus the recomputed ones.
 
-The result equals a full recompute over the merged ratings, row for row.
+The result equals a full recompute over the merged ratings, row for row.  When
+something else that the reports read has changed, they are all computed whole.
 
 Groups are named by output columns.  Where a report groups by an id it does
 not show (a director shown by name), the group is the shown value, and the
@@ -46,7 +47,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.catalog import Catalog, as_catalog
+from marquee.catalog import CORE_TABLES, Catalog, as_catalog
 from marquee.functions.lists import elements
 from marquee.plans import directors, genres, people, series, titles
 from marquee.plans.feed import merged_ratings
@@ -318,6 +319,18 @@ def refresh_groups(
 RATINGS_ITEM = "ratings"
 
 
+def input_marks(cat: Catalog) -> dict[str, str]:
+    """What besides ratings the reports were built from: the calendar year, and for each
+    other table its number of rows and the sum of their hashes, whatever their order."""
+    found = [cat.spark.range(1).select(F.lit("mark/year").alias("item"), F.year(F.current_date()).cast("string").alias("mark"))]
+    for name in CORE_TABLES:
+        if name != RATINGS_ITEM:
+            total = F.sum(F.xxhash64(*cat[name].columns).cast("decimal(38,0)")).cast("string")
+            mark = F.concat_ws(" ", F.count(F.lit(1)).cast("string"), total)
+            found.append(cat[name].agg(mark.alias("mark")).select(F.lit(f"mark/{name}").alias("item"), "mark"))
+    return dict(map(tuple, reduce(DataFrame.unionByName, found).collect()))  # a row for each table
+
+
 def store_reports(
     cat: Catalog,
     store: str,
@@ -335,7 +348,7 @@ def store_reports(
             pool.map(lambda item: (item[0], write_once(item[1].report(cat), f"{run}/{item[0]}")), reports.items())
         )
     written[RATINGS_ITEM] = write_once(cat.ratings.select(*RATING_COLUMNS), f"{run}/{RATINGS_ITEM}")
-    commit(spark, store, version, written)
+    commit(spark, store, version, written | input_marks(cat))
     return version
 
 
@@ -350,7 +363,8 @@ def refresh_store(
 
     ``cat`` supplies every table but ratings; the ratings the stored version
     was built from come from the store.  Reports no changed title touches
-    keep their folder.  Returns one row per report: the new version, the
+    keep their folder.  If another table or the calendar year has changed since,
+    every report is computed whole.  Returns one row per report: the new version, the
     number of changed titles, of touched groups and of rows now stored, and
     whether the report was rewritten.
     """
@@ -366,9 +380,13 @@ def refresh_store(
     after = cat.with_tables({"ratings": spark.read.parquet(after_ratings)})
     changed = spark.read.parquet(write_once(changed_titles(before.ratings, after.ratings), f"{run}/changed"))
     n_changed = changed.count()
+    marks = input_marks(cat)
+    stale = any(folders.get(item) != mark for item, mark in marks.items())
 
     def refresh(item: tuple[str, Refreshable]) -> tuple[str, str, int, bool]:
         name, spec = item
+        if stale:
+            return name, write_once(spec.report(after), f"{run}/{name}"), 0, True
         if n_changed == 0:
             return name, folders[name], 0, False
         touched = spark.read.parquet(write_once(spec.groups(before, after, changed), f"{run}/touched/{name}"))
@@ -382,7 +400,7 @@ def refresh_store(
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(refresh, reports.items()))
 
-    new_folders = {name: folder for name, folder, _, _ in results}
+    new_folders = marks | {name: folder for name, folder, _, _ in results}
     new_folders[RATINGS_ITEM] = after_ratings
     commit(spark, store, version + 1, new_folders)
 

@@ -11,6 +11,8 @@ import os
 import tempfile
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from marquee.catalog import Catalog
 from marquee.plans import refresh
 from marquee.plans.feed import merged_ratings
@@ -151,6 +153,27 @@ def test_rerun_with_the_same_feed_rewrites_nothing(spark):
     assert_store_matches_full_recompute(spark, store, merged_catalog(cat))
 
 
+def test_other_tables_and_a_new_year_count_as_changes(spark):
+    reports = {name: refresh.REFRESHABLE[name] for name in ("average_rate_per_genre", "top_genres_over_time")}
+    cat = small_catalog(spark)
+    store = tempfile.mkdtemp(prefix="store-")
+    refresh.store_reports(cat, store, reports)
+
+    def refreshed(source: Catalog) -> set[bool]:
+        rows = refresh.refresh_store(source, store, source.ratings, reports).collect()
+        for name, spec in reports.items():
+            assert normalise(spark_rows(refresh.read_stored(spark, store, name))) == normalise(spark_rows(spec.report(source)))
+        return {r["rewritten"] for r in rows}
+
+    assert refreshed(cat) == {False}
+    moved = cat.with_tables({"title_basics": cat.title_basics.withColumn("genres", F.lit("Musical"))})
+    assert refreshed(moved) == {True}
+    assert refreshed(moved) == {False}
+    version, folders = refresh.current_version(spark, store)
+    refresh.commit(spark, store, version + 1, folders | {"mark/year": "1999"})
+    assert refreshed(moved) == {True}
+
+
 def test_refresh_on_catalogue_tables(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     cat = Catalog.from_parquet(spark, folder)
