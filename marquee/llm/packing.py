@@ -121,8 +121,9 @@ def encoded_pieces(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
             for at in range(0, whole.num_rows, 500):
                 rows = []
                 batch = whole.slice(at, 500)
-                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    ids = tokenizer.encode(text) + end
+                encoded = tokenizer.encode(batch.column(1).to_pylist())
+                for doc, found in zip(batch.column(0).to_pylist(), encoded, strict=True):
+                    ids = found + end
                     n = len(ids) // 4
                     for start in range(0, n, SEQUENCE):
                         length = min(SEQUENCE, n - start)

@@ -106,11 +106,11 @@ def write_tokens(
 
         waiting = 0
         for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = tokenizer.encode(text.as_py()) + end
-                kept.append(ids)
+            encoded = tokenizer.encode(batch.column(1).to_pylist())
+            for name, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
+                kept.append(ids + end)
                 names.append(name)
-                counts.append(len(ids) // 4)
+                counts.append(len(kept[-1]) // 4)
                 waiting += counts[-1]
                 if waiting >= SHARD_IDS:
                     yield close()

@@ -10,9 +10,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator, Sequence
+
+from marquee.llm.words import in_batches
 
 # White space that the two regular expression engines class differently.
-_UNUSUAL_SPACE = re.compile("[\x1c-\x1f\x85]")
+_UNUSUAL_SPACE = "\x1c\x1d\x1e\x1f\x85"
 
 # A word with the one space before it, or a run of white space.
 _WORD_WITH_SPACE = re.compile(r" ?\S+|\s+(?!\S)|\s+")
@@ -41,31 +44,31 @@ class WordCachedTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         # The tokenizer finds its added tokens before it cuts a text into words.
-        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = re.compile("|".join([_UNUSUAL_SPACE.pattern, *added]))
+        self._uncut = [*_UNUSUAL_SPACE, *(t.content for t in self._tokenizer.get_added_tokens_decoder().values())]
         drops_space = self._tokenizer.normalizer is not None
         self._words = str.split if drops_space else _WORD_WITH_SPACE.findall
         self._max_words = max_words
         self._known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        if self._whole.search(text):
-            return self._ids(text)
-        words = self._words(text)
-        known = self._known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        if len(known) > self._max_words:
-            known.clear()
-        new = [w for w in set(words) if w not in known]
-        for w, e in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[w] = array("I", e.ids).tobytes()
-        return b"".join([known[w] for w in words])
+    def _ids(self, texts: list[str]) -> Iterator[bytes]:
+        for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield array("I", e.ids).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode the words that are not in the cache, in one call."""
+        if len(self._known) > self._max_words:
+            self._known.clear()
+        new = [w for w in words if w not in self._known]
+        self._known.update(zip(new, self._ids(new), strict=True))
+
+    def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
+        """The ids of each text in order.  Texts are taken a few million characters at a
+        time, since one call for all their new words costs far less than one for each text."""
+        for start, end in in_batches(texts):
+            cut = [None if any(s in t for s in self._uncut) else self._words(t) for t in texts[start:end]]
+            self._learn(set().union(*filter(None, cut)))
+            for text, words in zip(texts[start:end], cut, strict=True):
+                yield next(self._ids([text])) if words is None else b"".join(map(self._known.__getitem__, words))
 
 
 _TOKENIZERS: dict[int, WordCachedTokenizer] = {}

@@ -56,7 +56,7 @@ class Words:
             self.hashes = np.zeros(0, np.uint64)
 
 
-def in_batches(texts: Sequence[bytes]) -> Iterator[tuple[int, int]]:
+def in_batches(texts: Sequence[bytes] | Sequence[str]) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about ``BATCH_BYTES`` together; a longer text is alone."""
     start = size = 0
     for i, t in enumerate(texts):
