@@ -15,6 +15,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_WRITTEN: set[str] = set()
+"""Names of the folders that :func:`written` has made in this process."""
+
 RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -57,4 +60,16 @@ def written(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     path = work_dir(df.sparkSession, name)
     with shuffles_released(df.sparkSession):
         df.write.option("compression", compression).parquet(path)
+    _WRITTEN.add(path.rsplit("/", 1)[1])
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that came from :func:`written` and that nothing reads any more."""
+    for table in tables:
+        for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
+            name = folder.rsplit("/", 1)[1]
+            if name in _WRITTEN:
+                path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+                _WRITTEN.remove(name)
