@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.catalog import CORE_TABLES, SCHEMAS, TITLE_BASICS, Catalog
 from marquee.plans import export, titles
-from marquee.sources import catalog_io
+from marquee.sources import catalog_io, workspace
 from marquee.sources.delimited import read_csv, read_tsv, write_csv, write_tsv
 from marquee.streaming import feeds
 from tests.conftest import rows_of
@@ -241,3 +241,13 @@ def test_bursts_and_late_rows_dont_depend_on_batches_and_restarts(spark, tmp_pat
         newest = {r: max((o[4] for o in seen if o[5] < r[5]), default=r[4]) for r in seen}
         flagged = [(r[0], int((m - r[4]).total_seconds())) for r, m in newest.items() if m - r[4] > timedelta(hours=2)]
         assert sorted((r[0], r[4]) for r in late) == sorted(flagged) and flagged
+
+
+def test_only_working_tables_are_discarded(spark, tmp_path):
+    rows = spark.range(3)
+    rows.write.parquet(str(tmp_path / "kept"))
+    kept, made = spark.read.parquet(str(tmp_path / "kept")), workspace.written(rows, "made")
+    folder = made.inputFiles()[0].removeprefix("file://").rsplit("/", 1)[0]
+    workspace.discard(kept, made)
+    assert kept.count() == 3
+    assert not os.path.exists(folder)
