@@ -243,6 +243,36 @@ def test_bursts_and_late_rows_dont_depend_on_batches_and_restarts(spark, tmp_pat
         assert sorted((r[0], r[4]) for r in late) == sorted(flagged) and flagged
 
 
+STREAMS = [
+    feeds.credit_counts_stream,
+]
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_files_that_wait_together_are_one_batch_in_any_order(spark, tmp_path, job):
+    from datetime import datetime, timedelta
+
+    from tests.conftest import make_catalog
+
+    # Made-up changes of eight weeks, a file for each week, of which the newest was written first.
+    start = datetime(2026, 1, 1)
+    rows = [(i, f"tt{i % 2}", 5.0 + i % 3 * 2, i, start + timedelta(days=i), start + timedelta(days=i, hours=1)) for i in range(56)]
+    titles = [(f"tt{i}", "movie", "A", "A", 0, 2000, None, 90.0, "Drama,Comedy") for i in range(2)]
+    credits = [(f"tt{i % 2}", i, f"nm{i % 3}", "actor", N, N) for i in range(24)]
+    tables = make_catalog(spark, title_basics=titles, principals=credits, ratings=[("tt0", 5.0, 9)])
+    one, many = str(tmp_path / "one"), str(tmp_path / "many")
+    for folder, parts in ((one, 1), (many, 8)):
+        for name in CORE_TABLES:
+            tables[name].repartition(parts).write.parquet(f"{folder}/{name}.parquet")
+    _feed(spark, one, rows)
+    for week in reversed(range(8)):
+        _feed(spark, many, rows[week * 7 : week * 7 + 7], mode="append")
+    found = rows_of(job(spark, many, out_dir=str(tmp_path / "out")))
+    assert sorted(found) == sorted(rows_of(job(spark, one))) and found
+    batches = [p for p in os.listdir(tmp_path / "out" / "_checkpoint" / "commits") if p.isdigit()]
+    assert len(batches) <= 2  # the second has no rows, it only moves the watermark
+
+
 def test_only_working_tables_are_discarded(spark, tmp_path):
     rows = spark.range(3)
     rows.write.parquet(str(tmp_path / "kept"))
