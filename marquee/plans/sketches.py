@@ -60,18 +60,32 @@ GROUP BY g.genre
 """
 
 
+MERGED_ROWS = 500_000
+"""At least so many rows are counted before their counts are added up."""
+
+
+def added(counts: list[pd.Series]) -> pd.Series:
+    """The sum of several counts by value."""
+    every = pd.concat(counts)
+    return every.groupby(every.index, sort=False).sum()
+
+
 def _local_heavy_hitters(column: str, error: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Per partition: the values holding at least ``error`` of its rows, with
     their counts, and one total row carrying the partition's row count."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        rows = 0
+        counts = pd.Series(dtype="int64")
+        waiting: list[pd.Series] = []
+        rows = merged = 0
         for batch in batches:
-            vc = batch[column].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
+            waiting.append(batch[column].value_counts())
             rows += len(batch)
-        if counts is not None:
+            # Merged only when as much waits as is there, so that each value is moved a few times.
+            if rows - merged > max(len(counts), MERGED_ROWS):
+                counts, waiting, merged = added([counts, *waiting]), [], rows
+        if rows:
+            counts = added([counts, *waiting])
             heavy = counts[counts >= error * rows]
             yield pd.DataFrame(
                 {column: heavy.index.astype(object), "credits": heavy.to_numpy(dtype="int64"), "rows": 0, "total": False}

@@ -416,3 +416,24 @@ def test_components_of_a_long_chain_converge(spark):
     chain = spark.range(n).selectExpr("(id * 7919) % 3001 AS src", "((id + 1) * 7919) % 3001 AS dst")
     found = connected_components(chain).collect()
     assert len(found) == n + 1 and {r.component for r in found} == {0}
+
+
+def test_counting_heavy_hitters_moves_each_value_a_few_times(monkeypatch):
+    import pandas as pd
+
+    from marquee.plans import sketches
+
+    moved = []
+
+    def added(counts):
+        moved.append(sum(map(len, counts)))
+        return merge(counts)
+
+    merge = sketches.added
+    monkeypatch.setattr(sketches, "added", added)
+    monkeypatch.setattr(sketches, "MERGED_ROWS", 50)
+    # Everyone but "often" occurs once, in 400 batches of 10 rows.
+    batches = (pd.DataFrame({"nconst": ["often", *[f"nm{10 * i + k}" for k in range(9)]]}) for i in range(400))
+    found = pd.concat(sketches._local_heavy_hitters("nconst", 0.01)(batches))
+    assert found.values.tolist() == [["often", 400, 0, False], [None, 0, 4000, True]]
+    assert sum(moved) < 5 * 4000
