@@ -246,6 +246,7 @@ def test_bursts_and_late_rows_dont_depend_on_batches_and_restarts(spark, tmp_pat
 STREAMS = [
     feeds.credit_counts_stream,
     feeds.rating_changes_hourly_stream,
+    feeds.genre_change_counts_stream,
 ]
 
 
