@@ -247,6 +247,7 @@ STREAMS = [
     feeds.credit_counts_stream,
     feeds.rating_changes_hourly_stream,
     feeds.genre_change_counts_stream,
+    feeds.ratings_current_stream,
 ]
 
 
