@@ -248,6 +248,7 @@ STREAMS = [
     feeds.rating_changes_hourly_stream,
     feeds.genre_change_counts_stream,
     feeds.ratings_current_stream,
+    feeds.genre_change_counts_hourly,
 ]
 
 
