@@ -249,6 +249,7 @@ STREAMS = [
     feeds.genre_change_counts_stream,
     feeds.ratings_current_stream,
     feeds.genre_change_counts_hourly,
+    feeds.rating_change_bursts,
 ]
 
 
