@@ -250,6 +250,7 @@ STREAMS = [
     feeds.ratings_current_stream,
     feeds.genre_change_counts_hourly,
     feeds.rating_change_bursts,
+    feeds.rating_changes_dedup,
 ]
 
 
