@@ -12,7 +12,7 @@ from marquee.catalog import CORE_TABLES, SCHEMAS, TITLE_BASICS, Catalog
 from marquee.plans import export, titles
 from marquee.sources import catalog_io, workspace
 from marquee.sources.delimited import read_csv, read_tsv, write_csv, write_tsv
-from marquee.streaming import feeds
+from marquee.streaming import alerts, feeds
 from tests.conftest import rows_of
 
 N = "\\N"
@@ -251,6 +251,7 @@ STREAMS = [
     feeds.genre_change_counts_hourly,
     feeds.rating_change_bursts,
     feeds.rating_changes_dedup,
+    alerts.rating_jump_alerts,
 ]
 
 
