@@ -70,7 +70,7 @@ def rating_jump_alerts(spark: SparkSession, folder: str, out_dir: str | None = N
     )
     alerts = alerts.withColumn("changedAt", F.timestamp_micros("changedAt"))
     sink = alerts.writeStream.format("parquet").outputMode("append").option("path", table)
-    run_to_end(sink.option("checkpointLocation", checkpoint), "rating_jump_alerts")
+    run_to_end(spark, sink.option("checkpointLocation", checkpoint), "rating_jump_alerts")
     return spark.read.schema(alerts.schema).parquet(table)
 
 

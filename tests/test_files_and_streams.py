@@ -288,3 +288,20 @@ def test_only_working_tables_are_discarded(spark, tmp_path):
     workspace.discard(kept, made)
     assert kept.count() == 3
     assert not os.path.exists(folder)
+
+
+def test_state_is_cut_by_cores_and_settings_come_back(spark, tmp_path):
+    from datetime import datetime
+
+    # One made-up change is enough: every part of the state has its own folder.
+    folder, out, name = str(tmp_path / "feed"), tmp_path / "out", feeds.PARTITIONS
+    _feed(spark, folder, [(1, "tt1", 5.0, 1, datetime(2026, 1, 1), datetime(2026, 1, 2))])
+    most, before = 2 * spark.sparkContext.defaultParallelism, spark.conf.get(name)
+    spark.conf.set(name, most + 5)
+    try:
+        assert feeds.ratings_current_stream(spark, folder, out_dir=str(out)).count() == 1
+        assert spark.conf.get(name) == str(most + 5)
+    finally:
+        spark.conf.set(name, before)
+    parts = [p for p in os.listdir(out / "_checkpoint" / "state" / "0") if p.isdigit()]
+    assert len(parts) == most
