@@ -305,3 +305,15 @@ def test_state_is_cut_by_cores_and_settings_come_back(spark, tmp_path):
         spark.conf.set(name, before)
     parts = [p for p in os.listdir(out / "_checkpoint" / "state" / "0") if p.isdigit()]
     assert len(parts) == most
+
+
+def test_state_stays_on_disk_after_a_stream_with_its_own_batch_writer(spark, tmp_path):
+    from datetime import datetime
+
+    # One made-up change; the first stream leaves the session of its batch active.
+    folder, out = str(tmp_path / "feed"), tmp_path / "out"
+    _feed(spark, folder, [(1, "tt1", 5.0, 1, datetime(2026, 1, 1), datetime(2026, 1, 2))])
+    feeds.ratings_current_stream(spark, folder)
+    assert feeds.rating_changes_dedup(spark, folder, out_dir=str(out)).count() == 1
+    offsets = (out / "_checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDBStateStoreProvider" in offsets
