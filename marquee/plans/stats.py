@@ -12,7 +12,7 @@ from marquee.functions.numeric import exact_mean, tenths
 from marquee.functions.text import fold_text, text_key
 from marquee.operators.top import top_n_per_group
 from marquee.plans.views import films, performer_credits
-from marquee.sources.workspace import work_dir
+from marquee.sources.workspace import work_dir, written
 
 
 def decade_of(c: str) -> F.Column:
@@ -276,11 +276,11 @@ def title_search(source: Catalog | SparkSession, path: str | None = None, q: str
         .select("tconst", text_key("text").alias("key"))
         .where(F.col("key").contains(needle))
     )
-    return (
-        texts.join(tb.select("tconst").distinct(), "tconst", "left_semi")
-        .groupBy("tconst")
-        .agg(F.count_distinct("key").alias("hits"))
-    )
+    # Localised titles may name an unknown id.  The catalogue is looked through for the few
+    # ids found, so no task holds all of its ids.
+    found = written(texts, "titles-found")
+    known = written(tb.select("tconst").join(found, "tconst", "left_semi"), "known-titles")
+    return found.join(known, "tconst", "left_semi").groupBy("tconst").agg(F.count_distinct("key").alias("hits"))
 
 
 def title_sample_by_type(

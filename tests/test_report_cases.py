@@ -301,3 +301,18 @@ def test_episode_gaps_count_numbers_once_and_from_one(spark):
     numbers = [("s1", 1, 0), ("s1", 1, 1), ("s1", 1, 1), ("s1", 1, 4), ("s1", 2, 1), ("s1", 2, 2), ("s2", None, 9)]
     rows = [(f"tt{i}", parent, season, number) for i, (parent, season, number) in enumerate(numbers)]
     assert rows_of(careers.season_episode_gaps(make_catalog(spark, episode=rows))) == [("s1", 1, 4, 2, 2)]
+
+
+def test_title_search_looks_up_only_the_ids_found(spark):
+    cat = make_catalog(
+        spark,
+        title_basics=[tb("tt0", title="Night of the Fox")] + [tb(f"tt{i}") for i in range(1, 50)],
+        akas=[
+            ("tt7", 1, "Lord  OF the Lake", "GB", N, N, N, 0),
+            ("tt99", 1, "Out of the Catalogue", "GB", N, N, N, 0),
+        ],
+    )
+    out = stats.title_search(cat)
+    assert sorted(rows_of(out)) == [("tt0", 1), ("tt7", 1)]
+    folders = {file.rsplit("/", 1)[0] for file in out.inputFiles()}
+    assert sorted(spark.read.parquet(folder).count() for folder in folders) == [2, 3]
