@@ -312,6 +312,15 @@ def title_sample_by_type(
     return tb.where(drawn(F.col("_metadata.file_name"), F.col("_metadata.row_index")))
 
 
+def distinct_credits(cat: Catalog) -> DataFrame:
+    """The credits without exact repeats.
+
+    Hardly a credit repeats, so looking for repeats before the shuffle would only fill each
+    task's memory with all rows of its part of the file.
+    """
+    return cat.principals.repartition(*cat.principals.columns).distinct()
+
+
 def credits_enriched(
     source: Catalog | SparkSession, path: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
@@ -322,7 +331,7 @@ def credits_enriched(
     NULL or the text "7" from a number, so the column itself stays in the files.
     """
     cat = as_catalog(source, path)
-    credits = cat.principals.distinct().select("tconst", "ordering", "nconst", "category")
+    credits = distinct_credits(cat).select("tconst", "ordering", "nconst", "category")
     titles = cat.title_basics.distinct().select("tconst", "titleType", "primaryTitle", "startYear")
     ratings = cat.ratings.distinct()
     people = cat.name_basics.distinct().select("nconst", "primaryName")

@@ -316,3 +316,12 @@ def test_title_search_looks_up_only_the_ids_found(spark):
     assert sorted(rows_of(out)) == [("tt0", 1), ("tt7", 1)]
     folders = {file.rsplit("/", 1)[0] for file in out.inputFiles()}
     assert sorted(spark.read.parquet(folder).count() for folder in folders) == [2, 3]
+
+
+def test_repeated_credits_are_looked_for_after_the_shuffle(spark):
+    cat = make_catalog(spark, principals=[credit("tt1", "nm1"), credit("tt1", "nm1"), credit("tt1", "nm2")])
+    out = stats.distinct_credits(cat)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "HashAggregate" not in plan.split("Exchange")[1]
+    assert sorted(r["nconst"] for r in out.collect()) == ["nm1", "nm2"]
