@@ -437,3 +437,14 @@ def test_counting_heavy_hitters_moves_each_value_a_few_times(monkeypatch):
     found = pd.concat(sketches._local_heavy_hitters("nconst", 0.01)(batches))
     assert found.values.tolist() == [["often", 400, 0, False], [None, 0, 4000, True]]
     assert sum(moved) < 5 * 4000
+
+
+def test_costar_pairs_are_counted_in_parts_that_follow_their_number(spark, monkeypatch):
+    import marquee.plans.network as network
+
+    monkeypatch.setattr(network, "PAIRS_PER_TASK", 2, raising=False)
+    cast = [f"nm{i}" for i in range(8)]
+    cat = make_catalog(spark, principals=[("tt1", i, n, "actor", "", "") for i, n in enumerate(cast)])
+    edges = network.costar_edges(cat)
+    assert edges.rdd.getNumPartitions() == 14
+    assert sorted(rows_of(edges)) == [(a, b, 1) for a, b in itertools.combinations(cast, 2)]
